@@ -178,3 +178,12 @@ MEASUREMENT_VALUE_FILTER_SQL = """
 SELECT measurement_id, person_id, value_as_number, value_as_concept_id, value_source_value
 FROM measurement WHERE value_as_number IS NOT NULL OR value_source_value IS NOT NULL
 """
+
+COHORT_FILTER_SQL = """
+SELECT measurement_id, person_id, measurement_concept_id, measurement_datetime, value_as_number, value_source_value
+FROM measurement
+WHERE person_id IN (
+  SELECT subject_id FROM cohort WHERE cohort_definition_id = (
+    SELECT cohort_definition_id FROM cohort GROUP BY cohort_definition_id
+    ORDER BY count(*) DESC, cohort_definition_id ASC LIMIT 1))
+"""

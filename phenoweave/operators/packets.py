@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from phenoweave.functions.json import document_json
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
-from phenoweave.operators.rejects import classify
+from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
 from phenoweave.operators.sections import (
     DEFAULT_CREATOR,
     DEFAULT_RESOURCES,
@@ -335,3 +335,10 @@ def packet_assembly(
     fields.append(meta.alias("meta_data"))
     n_sections = sum((F.col(n).isNotNull().cast("int") for n in sections), F.lit(0))
     return out.select("person_id", F.struct(*fields).alias("packet"), n_sections.cast("int").alias("n_sections"))
+
+
+COLLECT_MEASUREMENTS_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT person_id, CAST(count(*) AS INTEGER) AS n,
+       list(measurement_id ORDER BY measurement_datetime ASC NULLS FIRST, measurement_id ASC) AS measurement_ids
+FROM classified WHERE reason IS NULL GROUP BY person_id
+"""

@@ -39,14 +39,19 @@ def measurement_reason(number: Column, text: Column, parsed: Column, assay_label
     )
 
 
-def classify(m: DataFrame, concept: DataFrame, with_value_terms: bool = True) -> DataFrame:
+def classify(
+    m: DataFrame, concept: DataFrame, with_value_terms: bool = True, terms: DataFrame | None = None
+) -> DataFrame:
     """Measurements with resolved terms, the reported ``value`` and the rejection ``reason``.
 
     ``value`` is the source text parsed as a number (the text wins over the stored number);
-    ``reason`` is NULL for rows a document keeps.
+    ``reason`` is NULL for rows a document keeps. ``terms`` may supply a prepared term table
+    (as :func:`phenoweave.operators.vocabulary.concept_terms` builds), which a streaming
+    ``m`` needs: the vocabulary is then a static side of a stream-static join.
     """
     ids = ["measurement_concept_id", "unit_concept_id"] + (["value_as_concept_id"] if with_value_terms else [])
-    terms = terms_for(concept, m, *ids)
+    if terms is None:
+        terms = terms_for(concept, m, *ids)
     out = attach_term(m, terms, "measurement_concept_id", "assay")
     out = attach_term(out, terms, "unit_concept_id", "unit")
     if with_value_terms:

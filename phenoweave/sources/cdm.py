@@ -228,3 +228,14 @@ def scan_report(tables: CdmTables, names: tuple[str, ...] = CLINICAL_TABLES) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _scan_sql(table: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows_read, "
+        f"count(*) FILTER (WHERE {key} IS NULL) AS null_first, count(DISTINCT {key}) AS distinct_first, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows FROM {table}"
+    )
+
+
+CDM_SCAN_SQL = "\nUNION ALL\n".join(_scan_sql(t, CDM_SCHEMAS[t].fields[0].name) for t in CLINICAL_TABLES)
