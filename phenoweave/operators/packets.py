@@ -1,17 +1,20 @@
 """Assemble one phenopacket per person and render it as proto3-style JSON.
 
 A document holds all of a person's kept measurements, in order of observation time (NULL
-first) and then id. A long history must not be sorted or rendered in one task, so entries
-are gathered in two levels:
+first) and then id. Each entry is rendered to JSON text on the task that reads it; what
+moves to the person is pre-rendered text.
 
-1. rows are grouped by (person, chunk), where a chunk is one UTC day of observation time,
-   or a block of ids for rows without a time. Each chunk is sorted on its own, and for
-   documents each entry is already rendered to JSON text, on the task that read it;
-2. the chunks of a person, each already in order, are put in chunk order and joined.
+Most persons are gathered with one shuffle: their entries are collected and sorted per
+person. A person holding a large share of all rows (see :func:`hot_groups`) must not be
+sorted in one task, so their entries are gathered in two levels:
 
-Chunks are contiguous in the document order, so the result is the fully ordered list, and
-the last step per person only concatenates pre-rendered text. A person with a tenth of all
-rows is spread over as many tasks as they have distinct days.
+1. grouped by (person, chunk), where a chunk is one UTC day of observation time, or a block
+   of ids for rows without a time; each chunk is sorted on its own task;
+2. the person's chunks, each already in order, are put in chunk order and concatenated.
+
+Chunks are contiguous in document order, so both paths give the same fully ordered list.
+The hot set is found from a one-column count and is small by construction, so it is
+broadcast to split the rows without a shuffle.
 """
 
 from __future__ import annotations
@@ -45,6 +48,12 @@ from phenoweave.functions.json import camel_case
 _DAY_MICROS = 86_400_000_000
 _UNTIMED_ID_BLOCK = 1 << 16
 
+# A person is gathered in two levels only when they hold more than HOT_SHARE of all rows and
+# more than HOT_MIN_ROWS rows. At most 1 / HOT_SHARE persons can pass, which bounds the
+# broadcast hot set; everyone else is gathered with a single shuffle.
+HOT_SHARE = 1e-4
+HOT_MIN_ROWS = 100_000
+
 
 def chunk_key(time_col: str, id_col: str) -> tuple[Column, Column]:
     """(timed, bucket): untimed rows first in id blocks, then one bucket per UTC day."""
@@ -56,6 +65,70 @@ def chunk_key(time_col: str, id_col: str) -> tuple[Column, Column]:
     return timed.alias("_timed"), bucket.cast("bigint").alias("_bucket")
 
 
+def hot_groups(rows: DataFrame, group: str = "person_id", share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
+
+    ``rows`` needs only the group column (a one-column scan); counts combine on the map
+    side. The result has at most ``1 / share`` rows, so it is safe to broadcast.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n")).scalar()
+    return sizes.where((F.col("_n") > F.lit(int(min_rows))) & (F.col("_n") > total * F.lit(float(share)))).select(
+        group, F.lit(True).alias("_hot")
+    )
+
+
+def _gather(
+    df: DataFrame,
+    payload: Column,
+    group: str,
+    time_col: str,
+    id_col: str,
+    counts: dict[str, Column],
+    hot: DataFrame | None,
+    as_text: bool,
+    render=None,
+) -> DataFrame:
+    """Per ``group``: ``_out`` (ordered payload list, or comma-joined text) and count sums.
+
+    With ``render``, text is made from each payload after the shuffle (on the reduce side,
+    whose parallelism does not depend on how the input files are laid out).
+    """
+    timed, bucket = chunk_key(time_col, id_col)
+    entry = F.struct(F.col("_timed"), F.col(time_col).alias("t"), F.col(id_col).alias("i"), payload.alias("p"))
+    keyed = df.select(group, timed, bucket, F.when(payload.isNotNull(), entry).alias("_e"), *[c.alias(k) for k, c in counts.items()])
+    sums = [F.sum(k).alias(k) for k in counts]
+
+    def finish(items: Column) -> Column:
+        values = F.transform(items, (lambda e: render(e["p"])) if render is not None else (lambda e: e["p"]))
+        return F.when(F.size(items) > 0, F.array_join(values, ",")) if as_text else values
+
+    if hot is None:
+        cold_rows, hot_rows = keyed, None
+    else:
+        flagged = keyed.join(F.broadcast(hot), group, "left")
+        cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
+        hot_rows = flagged.where(F.col("_hot")).drop("_hot")
+
+    # Most groups: one shuffle, one sort per group.
+    cold = cold_rows.groupBy(group).agg(F.array_sort(F.collect_list("_e")).alias("_items"), *sums)
+    out = cold.select(group, finish(F.col("_items")).alias("_out"), *[F.col(k).cast("int").alias(k) for k in counts])
+    if hot_rows is None:
+        return out
+
+    # Hot groups: sort per (group, day) chunk, then put the ordered chunks in order.
+    chunks = hot_rows.groupBy(group, "_timed", "_bucket").agg(F.array_sort(F.collect_list("_e")).alias("_items"), *sums)
+    chunks = chunks.select(group, "_timed", "_bucket", finish(F.col("_items")).alias("_part"), F.size("_items").alias("_size"), *counts)
+    part = F.struct("_timed", "_bucket", "_part")
+    per_group = chunks.groupBy(group).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_size") > 0, part))).alias("_chunks"), *sums
+    )
+    parts = F.transform("_chunks", lambda c: c["_part"])
+    joined = F.when(F.size("_chunks") > 0, F.array_join(parts, ",")) if as_text else F.flatten(parts)
+    hot_out = per_group.select(group, joined.alias("_out"), *[F.col(k).cast("int").alias(k) for k in counts])
+    return out.unionByName(hot_out)
+
+
 def ordered_lists(
     df: DataFrame,
     payload: Column,
@@ -64,31 +137,15 @@ def ordered_lists(
     time_col: str = "measurement_datetime",
     id_col: str = "measurement_id",
     counts: dict[str, Column] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``group``: the non-NULL ``payload`` values in (time NULL first, time, id) order.
 
-    ``counts`` adds per-group sums of the given 0/1 columns from the same pass.
+    ``counts`` adds per-group sums of the given 0/1 columns from the same pass; ``hot``
+    (from :func:`hot_groups`) names the groups gathered in two levels.
     """
-    counts = counts or {}
-    timed, bucket = chunk_key(time_col, id_col)
-    keyed = df.select(
-        group,
-        timed,
-        bucket,
-        F.when(payload.isNotNull(), F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"), payload.alias("p"))).alias("_e"),
-        *[c.alias(k) for k, c in counts.items()],
-    )
-    chunks = keyed.groupBy(group, "_timed", "_bucket").agg(
-        F.array_sort(F.collect_list("_e")).alias("_items"), *[F.sum(k).alias(k) for k in counts]
-    )
-    per_group = chunks.groupBy(group).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.size("_items") > 0, F.struct("_timed", "_bucket", F.col("_items").alias("_items"))))
-        ).alias("_chunks"),
-        *[F.sum(k).cast("int").alias(k) for k in counts],
-    )
-    items = F.flatten(F.transform("_chunks", lambda c: F.transform(c["_items"], lambda e: e["p"])))
-    return per_group.select(group, items.alias(name), *counts.keys())
+    out = _gather(df, payload, group, time_col, id_col, counts or {}, hot, as_text=False)
+    return out.withColumnRenamed("_out", name)
 
 
 def ordered_text(
@@ -99,39 +156,21 @@ def ordered_text(
     time_col: str = "measurement_datetime",
     id_col: str = "measurement_id",
     counts: dict[str, Column] | None = None,
+    hot: DataFrame | None = None,
+    render=None,
 ) -> DataFrame:
-    """Like :func:`ordered_lists` for text payloads, joined with commas chunk by chunk."""
-    counts = counts or {}
-    timed, bucket = chunk_key(time_col, id_col)
-    keyed = df.select(
-        group,
-        timed,
-        bucket,
-        F.when(text.isNotNull(), F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"), text.alias("p"))).alias("_e"),
-        *[c.alias(k) for k, c in counts.items()],
-    )
-    chunks = keyed.groupBy(group, "_timed", "_bucket").agg(
-        F.array_sort(F.collect_list("_e")).alias("_items"), *[F.sum(k).alias(k) for k in counts]
-    )
-    chunks = chunks.select(
-        group,
-        "_timed",
-        "_bucket",
-        F.when(F.size("_items") > 0, F.array_join(F.transform("_items", lambda e: e["p"]), ",")).alias("_text"),
-        *counts.keys(),
-    )
-    per_group = chunks.groupBy(group).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_text").isNotNull(), F.struct("_timed", "_bucket", "_text")))).alias("_chunks"),
-        *[F.sum(k).cast("int").alias(k) for k in counts],
-    )
-    joined = F.when(F.size("_chunks") > 0, F.array_join(F.transform("_chunks", lambda c: c["_text"]), ","))
-    return per_group.select(group, joined.alias(name), *counts.keys())
+    """Like :func:`ordered_lists` for text payloads, joined with commas (NULL when empty).
+
+    ``render`` turns each (struct) payload into text after the shuffle.
+    """
+    out = _gather(df, text, group, time_col, id_col, counts or {}, hot, as_text=True, render=render)
+    return out.withColumnRenamed("_out", name)
 
 
 def collect_measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
     """Per person with a kept measurement: the ordered ids of their document entries."""
     c = classify(m, concept, with_value_terms=False).where(F.col("reason").isNull())
-    lists = ordered_lists(c, F.col("measurement_id"), "measurement_ids")
+    lists = ordered_lists(c, F.col("measurement_id"), "measurement_ids", hot=hot_groups(m.select("person_id")))
     return lists.select("person_id", F.size("measurement_ids").cast("int").alias("n"), "measurement_ids")
 
 
@@ -241,12 +280,14 @@ def document_table(
     is_kept = F.col("reason").isNull()
     per_person = ordered_text(
         classified,
-        F.when(is_kept, document_json(proto_entry())),
+        F.when(is_kept, proto_entry()),
         "_entries",
+        render=document_json,
         counts={
             "n_measurements": F.when(is_kept, 1).otherwise(0),
             "_n_rejected_measurements": F.when(is_kept, 0).otherwise(1),
         },
+        hot=hot_groups(measurement.select("person_id")),
     )
     facts = person_facts(person, visits, death, concept)
     joined = facts.join(per_person, "person_id", "left")
@@ -285,7 +326,12 @@ def phenopackets(
 ) -> DataFrame:
     """The whole conversion as a table: ``person_id`` and one nested ``packet`` struct."""
     classified = classify(measurement, concept)
-    lists = ordered_lists(classified, F.when(F.col("reason").isNull(), packet_entry()), "measurements")
+    lists = ordered_lists(
+        classified,
+        F.when(F.col("reason").isNull(), packet_entry()),
+        "measurements",
+        hot=hot_groups(measurement.select("person_id")),
+    )
     subj = subjects(person, visits, death, concept)
     subject_struct = F.struct(
         F.col("subject_id").alias("id"),

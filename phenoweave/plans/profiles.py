@@ -65,12 +65,17 @@ def person_measurement_load(m: DataFrame, k: int = 100) -> DataFrame:
     """The persons with the most measurement rows; everyone tied with the k-th is kept.
 
     Counts are combined per person, the k-th largest count comes from a top-k (each task
-    keeps only its k best), and only persons at or above it are ranked.
+    keeps only its k best), and only persons at or above it are kept. Ranks come from the
+    number of persons per distinct count, a table of at most k rows, so ties never gather
+    in one task.
     """
     counts = m.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_rows"))
     threshold = counts.orderBy(F.desc("n_rows")).limit(int(k)).agg(F.min("n_rows")).scalar()
     heavy = counts.where(F.col("n_rows") >= threshold)
-    return heavy.select("person_id", "n_rows", F.rank().over(Window.orderBy(F.desc("n_rows"))).cast("int").alias("rank"))
+    per_count = heavy.groupBy("n_rows").agg(F.count(F.lit(1)).alias("_persons"))
+    above = Window.orderBy(F.desc("n_rows")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_count.select("n_rows", (F.coalesce(F.sum("_persons").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return heavy.join(F.broadcast(ranks), "n_rows").select("person_id", "n_rows", "rank")
 
 
 def _size_bucket(n):

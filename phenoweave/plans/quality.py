@@ -28,7 +28,11 @@ def _problem_rows(df: DataFrame, table: str, row_id, problem: str, column_name:
 
 
 def unknown_persons(tables: CdmTables) -> DataFrame:
-    """Rows of visits, deaths, conditions and measurements naming a person not in ``person``."""
+    """Rows of visits, deaths, conditions and measurements naming a person not in ``person``.
+
+    Only distinct ids are shuffled against ``person``; the full tables meet just the small
+    set of unknown ids, so a person with a large share of rows never lands in one task.
+    """
     known = tables.person.select("person_id")
     parts = [
         ("visit_occurrence", "visit_occurrence_id"),
@@ -39,9 +43,11 @@ def unknown_persons(tables: CdmTables) -> DataFrame:
     out = None
     for table, row_id in parts:
         cols = ["person_id"] + ([row_id] if row_id else [])
-        bad = tables.table(table).select(*cols).join(known, "person_id", "left_anti")
-        rows = _problem_rows(bad, table, row_id, "unknown_person", "person_id")
-        out = rows if out is None else out.unionByName(rows)
+        rows = tables.table(table).select(*cols)
+        # Few ids are unknown: find them among the distinct ids, then pick out their rows.
+        unknown = rows.select("person_id").distinct().join(known, "person_id", "left_anti")
+        found = _problem_rows(rows.join(unknown, "person_id", "left_semi"), table, row_id, "unknown_person", "person_id")
+        out = found if out is None else out.unionByName(found)
     return out
 
 

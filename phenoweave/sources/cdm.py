@@ -198,36 +198,51 @@ def load_cdm(spark: SparkSession, root: str, fmt: str = "parquet") -> CdmTables:
     return CdmTables(spark=spark, root=root.rstrip("/"), fmt=fmt)
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row: how many rows of ``df`` repeat an earlier identical row.
+
+    Whole rows are hashed first and only the hashes are shuffled; rows whose hash occurs more
+    than once (true repeats plus rare collisions) are then grouped on their exact content.
+    """
+    digest = F.xxhash64(*[F.col(c) for c in df.columns])
+    candidates = (
+        df.select(digest.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    )
+    exact = df.withColumn("_h", digest).join(candidates, "_h", "left_semi").groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    return exact.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
+
+
 def scan_report(tables: CdmTables, names: tuple[str, ...] = CLINICAL_TABLES) -> DataFrame:
     """Per table: rows read, NULL and distinct values of the key column, and repeated rows.
 
-    The repeat count needs whole rows grouped, which is the one full shuffle here (with
-    map-side combining of repeats). Every other figure is then read off the grouped rows,
-    so each table is scanned once.
+    Key statistics are one aggregation per table (distinct keys combine on the map side);
+    repeats are counted by :func:`repeated_rows`, which shuffles row hashes, not rows.
     """
     parts = []
     for name in names:
         df = tables.table(name)
         key = df.columns[0]
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        parts.append(
-            grouped.agg(
-                F.sum("_copies").alias("rows_read"),
-                F.sum(F.when(F.col(key).isNull(), F.col("_copies")).otherwise(0)).alias("null_first"),
-                F.count_distinct(F.col(key)).alias("distinct_first"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-                F.coalesce(F.col("null_first"), F.lit(0)).cast("bigint").alias("null_first"),
-                F.col("distinct_first").cast("bigint"),
-                (F.coalesce(F.col("rows_read"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
-            )
+        stats = df.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count(F.when(F.col(key).isNull(), 1)).alias("null_first"),
+            F.count_distinct(F.col(key)).alias("distinct_first"),
+        ).select(F.lit(name).alias("table_name"), "*", F.lit(0).cast("bigint").alias("repeated_rows"))
+        repeats = repeated_rows(df).select(
+            F.lit(name).alias("table_name"),
+            F.lit(0).cast("bigint").alias("rows_read"),
+            F.lit(0).cast("bigint").alias("null_first"),
+            F.lit(0).cast("bigint").alias("distinct_first"),
+            "repeated_rows",
         )
+        parts.append(stats.unionByName(repeats))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("table_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows_read", "null_first", "distinct_first", "repeated_rows")]
+    )
 
 
 def _scan_sql(table: str, key: str) -> str:

@@ -66,15 +66,19 @@ def test_no_python_udf_in_plans(odd):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_document_order_matches_full_sort(spark, odd):
-    """The two-level gather equals sorting each person's kept rows in one go."""
+@pytest.mark.parametrize("share,min_rows", [(None, None), (0.0, 0), (0.01, 5)])
+def test_document_order_matches_full_sort(spark, odd, share, min_rows):
+    """Gathering in one level, in two levels, or mixed equals sorting each person's rows."""
     c = classify(odd.measurement, odd.concept).where(F.col("reason").isNull())
-    lists = {r.person_id: list(r.ids) for r in packets.ordered_lists(c, F.col("measurement_id"), "ids").collect()}
+    hot = None if share is None else packets.hot_groups(odd.measurement.select("person_id"), share=share, min_rows=min_rows)
+    lists = {r.person_id: list(r.ids) for r in packets.ordered_lists(c, F.col("measurement_id"), "ids", hot=hot).collect()}
+    text = {r.person_id: r.ids for r in packets.ordered_text(c, F.col("measurement_id").cast("string"), "ids", hot=hot).collect()}
     rows = c.select("person_id", "measurement_datetime", "measurement_id").collect()
     expected: dict[int, list] = {}
     for r in sorted(rows, key=lambda r: (r.measurement_datetime is not None, r.measurement_datetime or _dt.datetime.min, r.measurement_id)):
         expected.setdefault(r.person_id, []).append(r.measurement_id)
     assert lists == expected
+    assert text == {k: ",".join(str(i) for i in v) for k, v in expected.items()}
 
 
 def test_running_max_and_position_match_brute_force(spark):
