@@ -28,6 +28,7 @@ from phenoweave.functions.json import document_json
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
+from phenoweave.operators.vocabulary import terms_for
 from phenoweave.operators.sections import (
     DEFAULT_CREATOR,
     DEFAULT_RESOURCES,
@@ -69,7 +70,8 @@ def hot_groups(rows: DataFrame, group: str = "person_id", share: float = HOT_SHA
     """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
 
     ``rows`` needs only the group column (a one-column scan); counts combine on the map
-    side. The result has at most ``1 / share`` rows, so it is safe to broadcast.
+    side. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
+    empty (the usual case) documents are gathered in a single shuffle.
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     total = sizes.agg(F.sum("_n")).scalar()
@@ -78,51 +80,59 @@ def hot_groups(rows: DataFrame, group: str = "person_id", share: float = HOT_SHA
     )
 
 
+def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` of ordinary groups, and rows of hot groups (None when there are none).
+
+    The split is a broadcast semi/anti join straight on ``rows``, so it sits on the scan,
+    before any per-row work; with no hot group it costs one small aggregation.
+    """
+    hot = hot_groups(rows.select(group), group) if hot is None else hot
+    if hot.isEmpty():
+        return rows, None
+    ids = F.broadcast(hot.select(group))
+    return rows.join(ids, group, "left_anti"), rows.join(ids, group, "left_semi")
+
+
 def _gather(
     df: DataFrame,
+    hot_rows: DataFrame | None,
     payload: Column,
     group: str,
     time_col: str,
     id_col: str,
     counts: dict[str, Column],
-    hot: DataFrame | None,
     as_text: bool,
     render=None,
 ) -> DataFrame:
     """Per ``group``: ``_out`` (ordered payload list, or comma-joined text) and count sums.
 
-    With ``render``, text is made from each payload after the shuffle (on the reduce side,
-    whose parallelism does not depend on how the input files are laid out).
+    ``df`` holds ordinary groups, gathered with one shuffle; ``hot_rows`` (from
+    :func:`split_hot`) holds hot groups, gathered in two levels. With ``render``, text is
+    made from each payload after the shuffle (on the reduce side, whose parallelism does
+    not depend on how the input files are laid out).
     """
     timed, bucket = chunk_key(time_col, id_col)
     entry = F.struct(F.col("_timed"), F.col(time_col).alias("t"), F.col(id_col).alias("i"), payload.alias("p"))
-    keyed = df.select(group, timed, bucket, F.when(payload.isNotNull(), entry).alias("_e"), *[c.alias(k) for k, c in counts.items()])
     sums = [F.sum(k).alias(k) for k in counts]
 
+    def keyed(frame: DataFrame) -> DataFrame:
+        return frame.select(group, timed, bucket, F.when(payload.isNotNull(), entry).alias("_e"), *[c.alias(k) for k, c in counts.items()])
+
     def finish(items: Column) -> Column:
         values = F.transform(items, (lambda e: render(e["p"])) if render is not None else (lambda e: e["p"]))
         return F.when(F.size(items) > 0, F.array_join(values, ",")) if as_text else values
 
-    if hot is None:
-        cold_rows, hot_rows = keyed, None
-    else:
-        flagged = keyed.join(F.broadcast(hot), group, "left")
-        cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
-        hot_rows = flagged.where(F.col("_hot")).drop("_hot")
-
-    # Most groups: one shuffle, one sort per group.
-    cold = cold_rows.groupBy(group).agg(F.array_sort(F.collect_list("_e")).alias("_items"), *sums)
+    # Ordinary groups: one shuffle, one sort per group.
+    cold = keyed(df).groupBy(group).agg(F.array_sort(F.collect_list("_e")).alias("_items"), *sums)
     out = cold.select(group, finish(F.col("_items")).alias("_out"), *[F.col(k).cast("int").alias(k) for k in counts])
     if hot_rows is None:
         return out
 
     # Hot groups: sort per (group, day) chunk, then put the ordered chunks in order.
-    chunks = hot_rows.groupBy(group, "_timed", "_bucket").agg(F.array_sort(F.collect_list("_e")).alias("_items"), *sums)
+    chunks = keyed(hot_rows).groupBy(group, "_timed", "_bucket").agg(F.array_sort(F.collect_list("_e")).alias("_items"), *sums)
     chunks = chunks.select(group, "_timed", "_bucket", finish(F.col("_items")).alias("_part"), F.size("_items").alias("_size"), *counts)
     part = F.struct("_timed", "_bucket", "_part")
-    per_group = chunks.groupBy(group).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_size") > 0, part))).alias("_chunks"), *sums
-    )
+    per_group = chunks.groupBy(group).agg(F.array_sort(F.collect_list(F.when(F.col("_size") > 0, part))).alias("_chunks"), *sums)
     parts = F.transform("_chunks", lambda c: c["_part"])
     joined = F.when(F.size("_chunks") > 0, F.array_join(parts, ",")) if as_text else F.flatten(parts)
     hot_out = per_group.select(group, joined.alias("_out"), *[F.col(k).cast("int").alias(k) for k in counts])
@@ -137,14 +147,14 @@ def ordered_lists(
     time_col: str = "measurement_datetime",
     id_col: str = "measurement_id",
     counts: dict[str, Column] | None = None,
-    hot: DataFrame | None = None,
+    hot_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``group``: the non-NULL ``payload`` values in (time NULL first, time, id) order.
 
-    ``counts`` adds per-group sums of the given 0/1 columns from the same pass; ``hot``
-    (from :func:`hot_groups`) names the groups gathered in two levels.
+    ``counts`` adds per-group sums of the given 0/1 columns from the same pass;
+    ``hot_rows`` holds the rows of groups to gather in two levels (see :func:`split_hot`).
     """
-    out = _gather(df, payload, group, time_col, id_col, counts or {}, hot, as_text=False)
+    out = _gather(df, hot_rows, payload, group, time_col, id_col, counts or {}, as_text=False)
     return out.withColumnRenamed("_out", name)
 
 
@@ -156,21 +166,34 @@ def ordered_text(
     time_col: str = "measurement_datetime",
     id_col: str = "measurement_id",
     counts: dict[str, Column] | None = None,
-    hot: DataFrame | None = None,
+    hot_rows: DataFrame | None = None,
     render=None,
 ) -> DataFrame:
     """Like :func:`ordered_lists` for text payloads, joined with commas (NULL when empty).
 
     ``render`` turns each (struct) payload into text after the shuffle.
     """
-    out = _gather(df, text, group, time_col, id_col, counts or {}, hot, as_text=True, render=render)
+    out = _gather(df, hot_rows, text, group, time_col, id_col, counts or {}, as_text=True, render=render)
     return out.withColumnRenamed("_out", name)
 
 
+def classified_parts(measurement: DataFrame, concept: DataFrame, with_value_terms: bool = True):
+    """Measurements of ordinary and of hot persons, each classified against one term table."""
+    ids = ["measurement_concept_id", "unit_concept_id"] + (["value_as_concept_id"] if with_value_terms else [])
+    terms = terms_for(concept, measurement, *ids)
+    cold, hot = split_hot(measurement)
+
+    def classify_part(part: DataFrame) -> DataFrame:
+        return classify(part, concept, with_value_terms, terms=terms)
+
+    return classify_part(cold), (classify_part(hot) if hot is not None else None)
+
+
 def collect_measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
     """Per person with a kept measurement: the ordered ids of their document entries."""
-    c = classify(m, concept, with_value_terms=False).where(F.col("reason").isNull())
-    lists = ordered_lists(c, F.col("measurement_id"), "measurement_ids", hot=hot_groups(m.select("person_id")))
+    cold, hot = classified_parts(m, concept, with_value_terms=False)
+    kept = F.col("reason").isNull()
+    lists = ordered_lists(cold.where(kept), F.col("measurement_id"), "measurement_ids", hot_rows=hot.where(kept) if hot is not None else None)
     return lists.select("person_id", F.size("measurement_ids").cast("int").alias("n"), "measurement_ids")
 
 
@@ -276,7 +299,7 @@ def document_table(
     Measurements are classified once; a single two-level pass yields each person's ordered
     entry text and their kept and rejected counts.
     """
-    classified = classify(measurement, concept)
+    classified, hot = classified_parts(measurement, concept)
     is_kept = F.col("reason").isNull()
     per_person = ordered_text(
         classified,
@@ -287,7 +310,7 @@ def document_table(
             "n_measurements": F.when(is_kept, 1).otherwise(0),
             "_n_rejected_measurements": F.when(is_kept, 0).otherwise(1),
         },
-        hot=hot_groups(measurement.select("person_id")),
+        hot_rows=hot,
     )
     facts = person_facts(person, visits, death, concept)
     joined = facts.join(per_person, "person_id", "left")
@@ -325,13 +348,8 @@ def phenopackets(
     sections: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The whole conversion as a table: ``person_id`` and one nested ``packet`` struct."""
-    classified = classify(measurement, concept)
-    lists = ordered_lists(
-        classified,
-        F.when(F.col("reason").isNull(), packet_entry()),
-        "measurements",
-        hot=hot_groups(measurement.select("person_id")),
-    )
+    classified, hot = classified_parts(measurement, concept)
+    lists = ordered_lists(classified, F.when(F.col("reason").isNull(), packet_entry()), "measurements", hot_rows=hot)
     subj = subjects(person, visits, death, concept)
     subject_struct = F.struct(
         F.col("subject_id").alias("id"),

@@ -70,9 +70,15 @@ def test_no_python_udf_in_plans(odd):
 def test_document_order_matches_full_sort(spark, odd, share, min_rows):
     """Gathering in one level, in two levels, or mixed equals sorting each person's rows."""
     c = classify(odd.measurement, odd.concept).where(F.col("reason").isNull())
-    hot = None if share is None else packets.hot_groups(odd.measurement.select("person_id"), share=share, min_rows=min_rows)
-    lists = {r.person_id: list(r.ids) for r in packets.ordered_lists(c, F.col("measurement_id"), "ids", hot=hot).collect()}
-    text = {r.person_id: r.ids for r in packets.ordered_text(c, F.col("measurement_id").cast("string"), "ids", hot=hot).collect()}
+    cold, hot = c, None
+    if share is not None:
+        cold, hot = packets.split_hot(c, hot=packets.hot_groups(odd.measurement.select("person_id"), share=share, min_rows=min_rows))
+        assert hot is not None
+    lists = {r.person_id: list(r.ids) for r in packets.ordered_lists(cold, F.col("measurement_id"), "ids", hot_rows=hot).collect()}
+    text = {
+        r.person_id: r.ids
+        for r in packets.ordered_text(cold, F.col("measurement_id").cast("string"), "ids", hot_rows=hot).collect()
+    }
     rows = c.select("person_id", "measurement_datetime", "measurement_id").collect()
     expected: dict[int, list] = {}
     for r in sorted(rows, key=lambda r: (r.measurement_datetime is not None, r.measurement_datetime or _dt.datetime.min, r.measurement_id)):
