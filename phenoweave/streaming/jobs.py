@@ -12,8 +12,10 @@ Exactly-once output comes from one of two patterns:
   attempt, so the sink never holds it twice (document entries, running counts).
 
 Running aggregates keep per-key state in Spark's state store and emit changed keys in
-``update`` mode; each emission is a complete value for its key, so the current table is the
-latest emission per key (an upsert resolved at read time, see :func:`latest_per_key`).
+``update`` mode; each emission is a complete value for its key. Emissions are logged per
+batch, and every few batches the stream writes a snapshot of the current values; the
+current table is the newest snapshot upserted with the later emissions, by key (see
+:func:`current_state`).
 """
 
 from __future__ import annotations
@@ -111,7 +113,53 @@ def latest_per_key(log: DataFrame, key: str, value_columns: list[str]) -> DataFr
     return log.groupBy(key).agg(latest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in value_columns])
 
 
-def start_last_encounter(visits: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def current_state(spark: SparkSession, output_dir: str, key: str, value_columns: list[str], upto: int | None = None) -> DataFrame:
+    """The current value per key: the newest snapshot plus the updates logged after it.
+
+    Snapshots (``base/upto=N``) are written every few batches by the stream itself, so a
+    read costs the size of the state plus recent updates, not the whole update history.
+    """
+    out = output_dir.rstrip("/")
+    log = spark.read.parquet(f"{out}/log")
+    base = spark.read.parquet(f"{out}/base")
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= F.lit(int(upto)))
+        base = base.where(F.col("upto") <= F.lit(int(upto)))
+    newest = base.agg(F.max("upto")).first()[0]
+    newest = -1 if newest is None else int(newest)
+    snapshot = base.where(F.col("upto") == F.lit(newest)).where(F.col(key).isNotNull())
+    rows = snapshot.select(key, *value_columns, F.col("upto").alias("batch_id")).unionByName(
+        log.where(F.col("batch_id") > F.lit(newest)).select(key, *value_columns, "batch_id")
+    )
+    return latest_per_key(rows, key, value_columns)
+
+
+def _upserting(output_dir: str, key: str, value_columns: list[str], snapshot_every: int):
+    """A ``foreachBatch`` function logging each batch's updated keys, with periodic snapshots."""
+    out = output_dir.rstrip("/")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select(key, *value_columns), f"{out}/log", batch_id)
+        if snapshot_every > 0 and batch_id % snapshot_every == snapshot_every - 1:
+            snap = current_state(batch.sparkSession, out, key, value_columns, upto=batch_id)
+            (
+                snap.withColumn("upto", F.lit(int(batch_id)))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("upto")
+                .parquet(f"{out}/base")
+            )
+
+    return upsert
+
+
+LAST_ENCOUNTER_COLUMNS = ["time_at_last_encounter", "n_visits"]
+COUNT_COLUMNS = ["n_kept", "n_rejected"]
+
+
+def start_last_encounter(
+    visits: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True, snapshot_every: int = 20
+) -> StreamingQuery:
     """Keep each person's latest visit date and visit count current as visits stream in.
 
     The state store holds one (max date, count) per person; a late, older visit can only
@@ -120,20 +168,27 @@ def start_last_encounter(visits: DataFrame, output_dir: str, checkpoint_dir: str
     state = visits.groupBy("person_id").agg(
         F.max("visit_start_date").alias("time_at_last_encounter"), F.count(F.lit(1)).alias("n_visits")
     )
-    out = output_dir.rstrip("/")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-
+    seed = state.sparkSession.range(1).select(
+        F.lit(None).cast("bigint").alias("person_id"),
+        F.lit(None).cast("date").alias("time_at_last_encounter"),
+        F.lit(None).cast("bigint").alias("n_visits"),
+    )
+    _write_seed(seed, output_dir)
+    upsert = _upserting(output_dir, "person_id", LAST_ENCOUNTER_COLUMNS, snapshot_every)
     return _start(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
 
 def read_last_encounter(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(output_dir), "person_id", ["time_at_last_encounter", "n_visits"])
+    return current_state(spark, output_dir, "person_id", LAST_ENCOUNTER_COLUMNS)
 
 
 def start_person_measurement_counts(
-    measurements: DataFrame, concept: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
+    measurements: DataFrame,
+    concept: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    snapshot_every: int = 20,
 ) -> StreamingQuery:
     """Running kept and rejected measurement counts per person."""
     c = classify(measurements, concept, with_value_terms=False, terms=concept_terms(concept))
@@ -141,16 +196,28 @@ def start_person_measurement_counts(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_kept"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"),
     )
-    out = output_dir.rstrip("/")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-
+    seed = state.sparkSession.range(1).select(
+        F.lit(None).cast("bigint").alias("person_id"), F.lit(None).cast("bigint").alias("n_kept"), F.lit(None).cast("bigint").alias("n_rejected")
+    )
+    _write_seed(seed, output_dir)
+    upsert = _upserting(output_dir, "person_id", COUNT_COLUMNS, snapshot_every)
     return _start(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
 
 
 def read_person_measurement_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(output_dir), "person_id", ["n_kept", "n_rejected"])
+    return current_state(spark, output_dir, "person_id", COUNT_COLUMNS)
+
+
+def _write_seed(seed: DataFrame, output_dir: str) -> None:
+    """An empty snapshot (one all-NULL row, ignored by readers) before batch 0, so readers
+    always find one; rewriting it on a restart touches only its own partition."""
+    (
+        seed.withColumn("upto", F.lit(-1))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(f"{output_dir.rstrip('/')}/base")
+    )
 
 
 # ----------------------------------------------------------------------------------------
@@ -183,7 +250,9 @@ def start_assay_daily_counts(
         timed = batch.where(F.col("measurement_datetime").isNotNull()).select(
             "measurement_id", "measurement_concept_id", "measurement_datetime"
         )
-        seen = spark.read.parquet(f"{out}/high_water").where(F.col("batch_id") < F.lit(int(batch_id)))
+        # Every batch records the greatest time seen so far, so only the previous batch's
+        # partition is read (the seed stands before batch 0).
+        seen = spark.read.parquet(f"{out}/high_water").where(F.col("batch_id") == F.lit(int(batch_id) - 1))
         carried = seen.agg(F.max("high_water")).first()[0]
         ranked = running_max_before(timed, "measurement_id", "measurement_datetime", "_before")
         before = F.greatest(F.col("_before"), F.lit(carried).cast("timestamp_ntz")) if carried is not None else F.col("_before")

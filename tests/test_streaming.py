@@ -74,12 +74,14 @@ def test_person_counts_and_last_encounter(spark, data_dir, scratch):
         if phase == 1:
             _feed(staged, "_arrival", f"{scratch}/v/in", range(3, 6))
         stream = jobs.table_stream(spark, f"{scratch}/v/in", "visit_occurrence")
-        q = jobs.start_last_encounter(stream, f"{scratch}/v/out", f"{scratch}/v/ckpt")
+        q = jobs.start_last_encounter(stream, f"{scratch}/v/out", f"{scratch}/v/ckpt", snapshot_every=2)
         q.awaitTermination()
     expected = t.visit_occurrence.groupBy("person_id").agg(
         F.max("visit_start_date").alias("time_at_last_encounter"), F.count(F.lit(1)).alias("n_visits")
     )
     assert spark_rows(jobs.read_last_encounter(spark, f"{scratch}/v/out")) == spark_rows(expected)
+    snapshots = {r.upto for r in spark.read.parquet(f"{scratch}/v/out/base").select("upto").distinct().collect()}
+    assert len(snapshots) >= 2
 
 
 def test_daily_counts_drop_late_rows_exactly(spark, data_dir, scratch):
