@@ -24,7 +24,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoweave.functions.json import document_json
+from phenoweave.functions.json import camel_case, document_json
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
@@ -34,17 +34,13 @@ from phenoweave.operators.sections import (
     DEFAULT_RESOURCES,
     RESOURCE_FIELDS,
     SCHEMA_VERSION,
-    entry_columns,
     first_facts,
     metadata_column,
     ontology_class,
     quantity,
     subjects,
-    taxonomy,
     term,
-    vital_status_column,
 )
-from phenoweave.functions.json import camel_case
 
 _DAY_MICROS = 86_400_000_000
 _UNTIMED_ID_BLOCK = 1 << 16
@@ -369,6 +365,7 @@ def phenopackets(
 
 
 OPTIONAL_SECTIONS = ("phenotypic_features", "biosamples", "interpretations", "diseases", "medical_actions", "files")
+ABSENT_SECTION_TYPE = "array<string>"
 
 
 def packet_assembly(
@@ -391,11 +388,13 @@ def packet_assembly(
     for name in OPTIONAL_SECTIONS:
         if name in sections:
             out = out.join(sections[name].select("person_id", name), "person_id", "left")
-    fields = [person_id_text(F.col("person_id")).alias("id"), F.col("subject")]
-    fields.append(F.col("phenotypic_features") if "phenotypic_features" in sections else F.lit(None).alias("phenotypic_features"))
+    def section(name: str) -> Column:
+        # An absent section is a typed NULL, so the packet table can be written as Parquet.
+        return F.col(name) if name in sections else F.lit(None).cast(ABSENT_SECTION_TYPE).alias(name)
+
+    fields = [person_id_text(F.col("person_id")).alias("id"), F.col("subject"), section("phenotypic_features")]
     fields.append(F.col("measurements"))
-    for name in OPTIONAL_SECTIONS[1:]:
-        fields.append(F.col(name) if name in sections else F.lit(None).alias(name))
+    fields.extend(section(name) for name in OPTIONAL_SECTIONS[1:])
     fields.append(meta.alias("meta_data"))
     n_sections = sum((F.col(n).isNotNull().cast("int") for n in sections), F.lit(0))
     return out.select("person_id", F.struct(*fields).alias("packet"), n_sections.cast("int").alias("n_sections"))

@@ -201,3 +201,29 @@ def test_cohort_export_reports_unknown_members(spark, scratch):
     assert set(rows) == {1, 9}
     assert rows[1].n_measurements == 1 and rows[1].reason is None
     assert rows[9].reason == "unknown_person" and rows[9].document is None
+
+
+def test_packet_assembly_with_caller_sections(spark, scratch):
+    # Invented sections supplied by a caller for two of three persons.
+    t = tables(
+        spark,
+        person=[dict(person_id=1), dict(person_id=2), dict(person_id=3)],
+        concept=[dict(concept_id=10, vocabulary_id="LOINC", concept_code="1-1", concept_name="Test")],
+        measurement=[dict(measurement_id=1, person_id=1, measurement_concept_id=10, value_source_value="pos")],
+    )
+    features = spark.createDataFrame(
+        [(1, [("HP:0001250", "Seizure")]), (2, [("HP:0002315", "Headache")])],
+        "person_id long, phenotypic_features array<struct<id:string,label:string>>",
+    )
+    diseases = spark.createDataFrame([(2, ["MONDO:0005027"])], "person_id long, diseases array<string>")
+    packed = packets.phenopackets(
+        t.person, t.visit_occurrence, t.death, t.concept, t.measurement, CREATED,
+        sections={"phenotypic_features": features, "diseases": diseases},
+    )
+    rows = {r.person_id: r for r in packed.collect()}
+    assert {k: r.n_sections for k, r in rows.items()} == {1: 1, 2: 2, 3: 0}
+    assert rows[2].packet.diseases == ["MONDO:0005027"]
+    assert len(rows[1].packet.measurements) == 1 and rows[3].packet.measurements is None
+    plain = packets.phenopackets(t.person, t.visit_occurrence, t.death, t.concept, t.measurement, CREATED)
+    plain.write.parquet(f"{scratch}/packets")
+    assert spark.read.parquet(f"{scratch}/packets").count() == 3
