@@ -78,9 +78,15 @@ def vital_statuses(person: DataFrame, death: DataFrame, concept: DataFrame) -> D
 
 
 def death_condition_join(person: DataFrame, death: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Known persons' death rows matched to their conditions of the cause's concept."""
+    """Known persons' death rows matched to their conditions of the cause's concept.
+
+    Only conditions whose concept is some cause of death can match; the distinct cause ids
+    are few, so the (large) condition table is cut down by a semi-join on them before it is
+    shuffled to meet the deaths.
+    """
     d = deceased_person_join(person, death).select("person_id", "death_datetime", "cause_concept_id")
-    c = conditions.select(
+    causes = d.select(F.col("cause_concept_id").alias("condition_concept_id")).where(F.col("condition_concept_id").isNotNull()).distinct()
+    c = conditions.join(causes, "condition_concept_id", "left_semi").select(
         F.col("person_id").alias("_c_person_id"),
         F.col("condition_concept_id").alias("_c_concept_id"),
         "condition_occurrence_id",
