@@ -6,9 +6,10 @@ concepts the measurements use; see :mod:`phenoweave.operators.vocabulary`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phenoweave.operators.ordering import numbered_within
 from phenoweave.operators.vocabulary import attach_term, terms_for
 
 ROW_GROUP = ("person_id", "measurement_datetime", "visit_occurrence_id")
@@ -44,15 +45,12 @@ def measurement_value_filter(m: DataFrame) -> DataFrame:
 def measurement_row_number(m: DataFrame) -> DataFrame:
     """``row_number`` within (person, time, visit) by ascending id, and the group's size.
 
-    Partitioning on all three keys spreads a person with a long history over many tasks.
+    Partitioning on all three keys spreads a person with a long history over many tasks; a
+    single group holding a large share of all rows is numbered in id ranges instead.
     """
-    w = Window.partitionBy(*ROW_GROUP).orderBy("measurement_id")
-    return m.select(
-        "measurement_id",
-        "person_id",
-        F.row_number().over(w).alias("row_number"),
-        F.count(F.lit(1)).over(Window.partitionBy(*ROW_GROUP)).cast("int").alias("group_size"),
-    )
+    slim = m.select("measurement_id", *ROW_GROUP)
+    numbered = numbered_within(slim, list(ROW_GROUP), "measurement_id", "row_number", "group_size")
+    return numbered.select("measurement_id", "person_id", "row_number", "group_size")
 
 
 def resolve_terms(m: DataFrame, concept: DataFrame) -> DataFrame:
@@ -87,8 +85,7 @@ def value_lookup(m: DataFrame, concept: DataFrame) -> DataFrame:
 
 def measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
     """Every measurement with its terms resolved and its row number; none dropped."""
-    resolved = resolve_terms(m, concept)
-    w = Window.partitionBy(*ROW_GROUP).orderBy("measurement_id")
+    resolved = numbered_within(resolve_terms(m, concept), list(ROW_GROUP), "measurement_id")
     return resolved.select(
         "measurement_id",
         "person_id",
@@ -106,7 +103,7 @@ def measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
         F.col("unit_matched_concept_id").alias("concept_id"),
         "unit_source_value",
         "visit_occurrence_id",
-        F.row_number().over(w).alias("row_number"),
+        "row_number",
     )
 
 

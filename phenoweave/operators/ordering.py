@@ -6,6 +6,9 @@ approximate quantiles (a small sample summary, like Spark's own range partitioni
 block is processed by its own task, and what a block needs from the blocks before it (a
 count or a maximum) is computed on the per-block summary, which has one row per block and
 is therefore safe to broadcast.
+
+Groups holding a large share of all rows ("hot" groups) are found with a cheap count and
+split off on the scan, so that ordinary groups keep the simple one-task-per-group plan.
 """
 
 from __future__ import annotations
@@ -15,6 +18,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A group is hot when it holds more than HOT_SHARE of all rows and more than HOT_MIN_ROWS
+# rows. At most 1 / HOT_SHARE groups can pass, which bounds the broadcast hot set; every
+# other group is handled by one task.
+HOT_SHARE = 1e-4
+HOT_MIN_ROWS = 100_000
+
+
+def hot_groups(rows: DataFrame, group: str = "person_id", share: float | None = None, min_rows: int | None = None) -> DataFrame:
+    """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
+
+    ``rows`` needs only the group column (a one-column scan); counts combine on the map
+    side. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
+    empty (the usual case) groups are handled without any split.
+    """
+    share = HOT_SHARE if share is None else share
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n")).scalar()
+    return sizes.where((F.col("_n") > F.lit(int(min_rows))) & (F.col("_n") > total * F.lit(float(share)))).select(
+        group, F.lit(True).alias("_hot")
+    )
+
+
+def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` of ordinary groups, and rows of hot groups (None when there are none).
+
+    The split is a broadcast semi/anti join straight on ``rows``, so it sits on the scan,
+    before any per-row work; with no hot group it costs one small aggregation.
+    """
+    hot = hot_groups(rows.select(group), group) if hot is None else hot
+    if hot.isEmpty():
+        return rows, None
+    ids = F.broadcast(hot.select(group))
+    return rows.join(ids, group, "left_anti"), rows.join(ids, group, "left_semi")
+
+
 def _block_count(df: DataFrame, n_blocks: int | None) -> int:
     if n_blocks:
         return max(1, int(n_blocks))
@@ -63,3 +102,41 @@ def global_position(df: DataFrame, order_col: str, out_col: str = "position", n_
         .withColumn(out_col, (F.col("_offset") + F.row_number().over(inner)).cast("bigint"))
         .drop("_blk", "_offset")
     )
+
+
+def numbered_within(
+    df: DataFrame, group_cols: list[str], order_col: str, number_col: str = "row_number", size_col: str | None = None
+) -> DataFrame:
+    """Adds ``number_col``: 1, 2, ... within each group in ascending ``order_col`` (and the
+    group's row count as ``size_col``).
+
+    Ordinary groups use a window partitioned by the group. A group holding a large share of
+    all rows (see :func:`hot_groups`) is instead cut into
+    contiguous ranges of ``order_col``: each range is numbered on its own task and shifted
+    by the counts of the ranges before it, taken from a table of one row per (group, range).
+    """
+    keyed = df.withColumn("_g", F.struct(*[F.col(c) for c in group_cols]))
+    cold, hot = split_hot(keyed, "_g", hot_groups(keyed.select("_g"), "_g"))
+    w = Window.partitionBy("_g").orderBy(order_col)
+    cold = cold.withColumn(number_col, F.row_number().over(w))
+    if size_col:
+        cold = cold.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy("_g")).cast("int"))
+    if hot is None:
+        return cold.drop("_g")
+    blocks = with_blocks(hot, order_col)
+    per_block = blocks.groupBy("_g", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_g").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        "_g",
+        "_blk",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("_g")).cast("int").alias("_size"),
+    )
+    inner = Window.partitionBy("_g", "_blk").orderBy(order_col)
+    numbered = blocks.join(F.broadcast(offsets), ["_g", "_blk"]).withColumn(
+        number_col, (F.col("_offset") + F.row_number().over(inner)).cast("int")
+    )
+    if size_col:
+        numbered = numbered.withColumn(size_col, F.col("_size"))
+    numbered = numbered.drop("_blk", "_offset", "_size")
+    return cold.unionByName(numbered).drop("_g")

@@ -5,7 +5,8 @@ first) and then id. Each entry is rendered to JSON text on the task that reads i
 moves to the person is pre-rendered text.
 
 Most persons are gathered with one shuffle: their entries are collected and sorted per
-person. A person holding a large share of all rows (see :func:`hot_groups`) must not be
+person. A person holding a large share of all rows (see
+:func:`phenoweave.operators.ordering.hot_groups`) must not be
 sorted in one task, so their entries are gathered in two levels:
 
 1. grouped by (person, chunk), where a chunk is one UTC day of observation time, or a block
@@ -28,6 +29,7 @@ from phenoweave.functions.json import camel_case, document_json
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
+from phenoweave.operators.ordering import split_hot
 from phenoweave.operators.vocabulary import terms_for
 from phenoweave.operators.sections import (
     DEFAULT_CREATOR,
@@ -45,13 +47,6 @@ from phenoweave.operators.sections import (
 _DAY_MICROS = 86_400_000_000
 _UNTIMED_ID_BLOCK = 1 << 16
 
-# A person is gathered in two levels only when they hold more than HOT_SHARE of all rows and
-# more than HOT_MIN_ROWS rows. At most 1 / HOT_SHARE persons can pass, which bounds the
-# broadcast hot set; everyone else is gathered with a single shuffle.
-HOT_SHARE = 1e-4
-HOT_MIN_ROWS = 100_000
-
-
 def chunk_key(time_col: str, id_col: str) -> tuple[Column, Column]:
     """(timed, bucket): untimed rows first in id blocks, then one bucket per UTC day."""
     timed = F.col(time_col).isNotNull()
@@ -62,33 +57,6 @@ def chunk_key(time_col: str, id_col: str) -> tuple[Column, Column]:
     return timed.alias("_timed"), bucket.cast("bigint").alias("_bucket")
 
 
-def hot_groups(rows: DataFrame, group: str = "person_id", share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
-
-    ``rows`` needs only the group column (a one-column scan); counts combine on the map
-    side. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
-    empty (the usual case) documents are gathered in a single shuffle.
-    """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).scalar()
-    return sizes.where((F.col("_n") > F.lit(int(min_rows))) & (F.col("_n") > total * F.lit(float(share)))).select(
-        group, F.lit(True).alias("_hot")
-    )
-
-
-def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """``rows`` of ordinary groups, and rows of hot groups (None when there are none).
-
-    The split is a broadcast semi/anti join straight on ``rows``, so it sits on the scan,
-    before any per-row work; with no hot group it costs one small aggregation.
-    """
-    hot = hot_groups(rows.select(group), group) if hot is None else hot
-    if hot.isEmpty():
-        return rows, None
-    ids = F.broadcast(hot.select(group))
-    return rows.join(ids, group, "left_anti"), rows.join(ids, group, "left_semi")
-
-
 def _gather(
     df: DataFrame,
     hot_rows: DataFrame | None,

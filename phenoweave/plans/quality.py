@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phenoweave.operators.ordering import split_hot
+from phenoweave.operators.packets import ordered_lists
 from phenoweave.sources.cdm import CdmTables
 
 MEASUREMENT_CONCEPT_COLUMNS = ("measurement_concept_id", "unit_concept_id", "value_as_concept_id")
@@ -210,13 +212,22 @@ def duplicate_measurement_resends(m: DataFrame) -> DataFrame:
     digest = F.xxhash64(*[F.col(c) for c in content])
     hashed = m.select("measurement_id", digest.alias("_h"))
     candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    rows = m.withColumn("_h", digest).join(candidates, "_h", "left_semi")
-    groups = rows.groupBy(*content).agg(
-        F.min("measurement_id").alias("first_id"),
-        F.count(F.lit(1)).cast("int").alias("n_copies"),
-        F.array_sort(F.collect_list("measurement_id")).alias("ids"),
+    rows = m.withColumn("_h", digest).join(candidates, "_h", "left_semi").select(
+        F.struct(*[F.col(c) for c in content]).alias("_content"),
+        "measurement_id",
+        F.lit(None).cast("timestamp_ntz").alias("_untimed"),
+    )
+    # A group of copies may be very large: its ids are gathered in id blocks when it is hot.
+    cold, hot = split_hot(rows, "_content")
+    lists = ordered_lists(
+        cold, F.col("measurement_id"), "ids", group="_content", time_col="_untimed", id_col="measurement_id", hot_rows=hot
+    )
+    return lists.where(F.size("ids") >= 2).select(
+        F.col("ids")[0].alias("first_id"),
+        F.col("_content.person_id").alias("person_id"),
+        F.size("ids").cast("int").alias("n_copies"),
+        "ids",
     )
-    return groups.where(F.col("n_copies") >= 2).select("first_id", "person_id", "n_copies", "ids")
 
 
 VALIDATE_CDM_INPUTS_SQL = """

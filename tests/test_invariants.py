@@ -72,7 +72,7 @@ def test_document_order_matches_full_sort(spark, odd, share, min_rows):
     c = classify(odd.measurement, odd.concept).where(F.col("reason").isNull())
     cold, hot = c, None
     if share is not None:
-        cold, hot = packets.split_hot(c, hot=packets.hot_groups(odd.measurement.select("person_id"), share=share, min_rows=min_rows))
+        cold, hot = ordering.split_hot(c, hot=ordering.hot_groups(odd.measurement.select("person_id"), share=share, min_rows=min_rows))
         assert hot is not None
     lists = {r.person_id: list(r.ids) for r in packets.ordered_lists(cold, F.col("measurement_id"), "ids", hot_rows=hot).collect()}
     text = {
@@ -227,3 +227,19 @@ def test_packet_assembly_with_caller_sections(spark, scratch):
     plain = packets.phenopackets(t.person, t.visit_occurrence, t.death, t.concept, t.measurement, CREATED)
     plain.write.parquet(f"{scratch}/packets")
     assert spark.read.parquet(f"{scratch}/packets").count() == 3
+
+
+def test_hot_groups_are_numbered_and_collected_exactly(spark, data_dir, monkeypatch):
+    """With thresholds low enough that big groups count as hot, results do not change."""
+    from phenoweave.operators import measurements
+    from phenoweave.plans import quality
+    from tests.helpers import assert_matches_sql
+
+    path = f"{data_dir}/odd"
+    odd = load_cdm(spark, path)
+    monkeypatch.setattr(ordering, "HOT_MIN_ROWS", 3)
+    monkeypatch.setattr(ordering, "HOT_SHARE", 0.0005)
+    assert not ordering.hot_groups(odd.measurement.select("person_id")).isEmpty()
+    assert_matches_sql(measurements.measurement_row_number(odd.measurement), path, measurements.MEASUREMENT_ROW_NUMBER_SQL)
+    assert_matches_sql(quality.duplicate_measurement_resends(odd.measurement), path, quality.DUPLICATE_MEASUREMENT_RESENDS_SQL)
+    assert_matches_sql(measurements.measurements(odd.measurement, odd.concept), path, measurements.MEASUREMENTS_SQL)
