@@ -49,7 +49,9 @@ def measurement_row_number(m: DataFrame) -> DataFrame:
     single group holding a large share of all rows is numbered in id ranges instead.
     """
     slim = m.select("measurement_id", *ROW_GROUP)
-    numbered = numbered_within(slim, list(ROW_GROUP), "measurement_id", "row_number", "group_size")
+    numbered = numbered_within(
+        slim, list(ROW_GROUP), "measurement_id", "row_number", "group_size", lead_rows=m.select("person_id")
+    )
     return numbered.select("measurement_id", "person_id", "row_number", "group_size")
 
 
@@ -85,7 +87,7 @@ def value_lookup(m: DataFrame, concept: DataFrame) -> DataFrame:
 
 def measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
     """Every measurement with its terms resolved and its row number; none dropped."""
-    resolved = numbered_within(resolve_terms(m, concept), list(ROW_GROUP), "measurement_id")
+    resolved = numbered_within(resolve_terms(m, concept), list(ROW_GROUP), "measurement_id", lead_rows=m.select("person_id"))
     return resolved.select(
         "measurement_id",
         "person_id",

@@ -14,7 +14,7 @@ split off on the scan, so that ordinary groups keep the simple one-task-per-grou
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,17 +25,24 @@ HOT_SHARE = 1e-4
 HOT_MIN_ROWS = 100_000
 
 
-def hot_groups(rows: DataFrame, group: str = "person_id", share: float | None = None, min_rows: int | None = None) -> DataFrame:
+def hot_groups(
+    rows: DataFrame,
+    group: str = "person_id",
+    share: float | None = None,
+    min_rows: int | None = None,
+    total_rows: Column | None = None,
+) -> DataFrame:
     """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
 
     ``rows`` needs only the group column (a one-column scan); counts combine on the map
-    side. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
+    side; ``total_rows`` (a scalar) gives the share's base when ``rows`` is only a part of
+    the table. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
     empty (the usual case) groups are handled without any split.
     """
     share = HOT_SHARE if share is None else share
     min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).scalar()
+    total = sizes.agg(F.sum("_n")).scalar() if total_rows is None else total_rows
     return sizes.where((F.col("_n") > F.lit(int(min_rows))) & (F.col("_n") > total * F.lit(float(share)))).select(
         group, F.lit(True).alias("_hot")
     )
@@ -54,6 +61,25 @@ def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None =
     return rows.join(ids, group, "left_anti"), rows.join(ids, group, "left_semi")
 
 
+def split_hot_groups(
+    keyed: DataFrame, group: str, lead: str, lead_rows: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split ``keyed`` on its hot values of ``group``, a struct whose field ``lead`` is coarser.
+
+    A group can only be hot if its ``lead`` value is, so the cheap, map-side-combined count
+    of ``lead`` (over ``lead_rows`` if given, e.g. one column of the source table) comes
+    first; usually nothing is hot and the check ends there. Only the rows of hot ``lead``
+    values are then counted per whole group, against the same total.
+    """
+    source = keyed if lead_rows is None else lead_rows
+    total = source.groupBy(lead).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum("_n")).scalar()
+    hot_lead = hot_groups(source.select(lead), lead, total_rows=total)
+    if hot_lead.isEmpty():
+        return keyed, None
+    suspects = keyed.join(F.broadcast(hot_lead.select(lead)), lead, "left_semi")
+    return split_hot(keyed, group, hot_groups(suspects.select(group), group, total_rows=total))
+
+
 def _block_count(df: DataFrame, n_blocks: int | None) -> int:
     if n_blocks:
         return max(1, int(n_blocks))
@@ -105,18 +131,24 @@ def global_position(df: DataFrame, order_col: str, out_col: str = "position", n_
 
 
 def numbered_within(
-    df: DataFrame, group_cols: list[str], order_col: str, number_col: str = "row_number", size_col: str | None = None
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    number_col: str = "row_number",
+    size_col: str | None = None,
+    lead_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``number_col``: 1, 2, ... within each group in ascending ``order_col`` (and the
     group's row count as ``size_col``).
 
     Ordinary groups use a window partitioned by the group. A group holding a large share of
-    all rows (see :func:`hot_groups`) is instead cut into
+    all rows (its first column's value must then hold one too, which is checked first) (see :func:`hot_groups`) is instead cut into
     contiguous ranges of ``order_col``: each range is numbered on its own task and shifted
     by the counts of the ranges before it, taken from a table of one row per (group, range).
+    ``lead_rows`` may give a cheaper frame holding the first group column for the check.
     """
     keyed = df.withColumn("_g", F.struct(*[F.col(c) for c in group_cols]))
-    cold, hot = split_hot(keyed, "_g", hot_groups(keyed.select("_g"), "_g"))
+    cold, hot = split_hot_groups(keyed, "_g", group_cols[0], lead_rows)
     w = Window.partitionBy("_g").orderBy(order_col)
     cold = cold.withColumn(number_col, F.row_number().over(w))
     if size_col:

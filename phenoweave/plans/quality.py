@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoweave.operators.ordering import split_hot
+from phenoweave.operators.ordering import split_hot_groups
 from phenoweave.operators.packets import ordered_lists
 from phenoweave.sources.cdm import CdmTables
 
@@ -214,11 +214,13 @@ def duplicate_measurement_resends(m: DataFrame) -> DataFrame:
     candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
     rows = m.withColumn("_h", digest).join(candidates, "_h", "left_semi").select(
         F.struct(*[F.col(c) for c in content]).alias("_content"),
+        "person_id",
         "measurement_id",
         F.lit(None).cast("timestamp_ntz").alias("_untimed"),
     )
     # A group of copies may be very large: its ids are gathered in id blocks when it is hot.
-    cold, hot = split_hot(rows, "_content")
+    # Copies share a person, so hot persons (a cheap count over one column) are checked first.
+    cold, hot = split_hot_groups(rows, "_content", "person_id", lead_rows=m.select("person_id"))
     lists = ordered_lists(
         cold, F.col("measurement_id"), "ids", group="_content", time_col="_untimed", id_col="measurement_id", hot_rows=hot
     )
