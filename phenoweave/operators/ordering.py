@@ -14,7 +14,7 @@ split off on the scan, so that ordinary groups keep the simple one-task-per-grou
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,19 +30,18 @@ def hot_groups(
     group: str = "person_id",
     share: float | None = None,
     min_rows: int | None = None,
-    total_rows: Column | None = None,
+    total_rows: int | None = None,
 ) -> DataFrame:
     """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
 
     ``rows`` needs only the group column (a one-column scan); counts combine on the map
-    side; ``total_rows`` (a scalar) gives the share's base when ``rows`` is only a part of
-    the table. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
+    side; ``total_rows`` gives the share's base when ``rows`` is only a part of the table. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
     empty (the usual case) groups are handled without any split.
     """
     share = HOT_SHARE if share is None else share
     min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).scalar() if total_rows is None else total_rows
+    total = sizes.agg(F.sum("_n")).scalar() if total_rows is None else F.lit(int(total_rows))
     return sizes.where((F.col("_n") > F.lit(int(min_rows))) & (F.col("_n") > total * F.lit(float(share)))).select(
         group, F.lit(True).alias("_hot")
     )
@@ -54,7 +53,11 @@ def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None =
     The split is a broadcast semi/anti join straight on ``rows``, so it sits on the scan,
     before any per-row work; with no hot group it costs one small aggregation.
     """
-    hot = hot_groups(rows.select(group), group) if hot is None else hot
+    if hot is None:
+        total = rows.select(group).count()
+        if total <= HOT_MIN_ROWS:
+            return rows, None
+        hot = hot_groups(rows.select(group), group, total_rows=total)
     if hot.isEmpty():
         return rows, None
     ids = F.broadcast(hot.select(group))
@@ -71,9 +74,11 @@ def split_hot_groups(
     first; usually nothing is hot and the check ends there. Only the rows of hot ``lead``
     values are then counted per whole group, against the same total.
     """
-    source = keyed if lead_rows is None else lead_rows
-    total = source.groupBy(lead).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum("_n")).scalar()
-    hot_lead = hot_groups(source.select(lead), lead, total_rows=total)
+    source = (keyed if lead_rows is None else lead_rows).select(lead)
+    total = source.count()
+    if total <= HOT_MIN_ROWS:
+        return keyed, None
+    hot_lead = hot_groups(source, lead, total_rows=total)
     if hot_lead.isEmpty():
         return keyed, None
     suspects = keyed.join(F.broadcast(hot_lead.select(lead)), lead, "left_semi")
