@@ -47,6 +47,28 @@ def hot_groups(
     )
 
 
+# Hot values found per (source plan, column, thresholds) in this process. The hot set only
+# decides which of two equivalent plans a row takes, never a result, so a remembered set
+# is always safe to reuse; it holds at most 1 / HOT_SHARE values.
+_HOT_VALUES: dict[tuple, list] = {}
+
+
+def hot_values(source: DataFrame, column: str) -> list:
+    """The hot values of a simple ``column`` of ``source``, remembered for the session."""
+    key = (source.select(column).semanticHash(), column, HOT_SHARE, HOT_MIN_ROWS)
+    if key not in _HOT_VALUES:
+        rows = source.select(column)
+        total = rows.count()
+        found = [] if total <= HOT_MIN_ROWS else [r[0] for r in hot_groups(rows, column, total_rows=total).collect()]
+        _HOT_VALUES[key] = found
+    return _HOT_VALUES[key]
+
+
+def _hot_frame(source: DataFrame, column: str, values: list) -> DataFrame:
+    field = source.select(column).schema.fields[0]
+    return source.sparkSession.createDataFrame([(v,) for v in values], f"`{column}` {field.dataType.simpleString()}")
+
+
 def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """``rows`` of ordinary groups, and rows of hot groups (None when there are none).
 
@@ -54,11 +76,11 @@ def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None =
     before any per-row work; with no hot group it costs one small aggregation.
     """
     if hot is None:
-        total = rows.select(group).count()
-        if total <= HOT_MIN_ROWS:
+        values = hot_values(rows, group)
+        if not values:
             return rows, None
-        hot = hot_groups(rows.select(group), group, total_rows=total)
-    if hot.isEmpty():
+        hot = _hot_frame(rows, group, values)
+    elif hot.isEmpty():
         return rows, None
     ids = F.broadcast(hot.select(group))
     return rows.join(ids, group, "left_anti"), rows.join(ids, group, "left_semi")
@@ -75,13 +97,11 @@ def split_hot_groups(
     values are then counted per whole group, against the same total.
     """
     source = (keyed if lead_rows is None else lead_rows).select(lead)
-    total = source.count()
-    if total <= HOT_MIN_ROWS:
+    leads = hot_values(source, lead)
+    if not leads:
         return keyed, None
-    hot_lead = hot_groups(source, lead, total_rows=total)
-    if hot_lead.isEmpty():
-        return keyed, None
-    suspects = keyed.join(F.broadcast(hot_lead.select(lead)), lead, "left_semi")
+    total = source.count()
+    suspects = keyed.join(F.broadcast(_hot_frame(source, lead, leads)), lead, "left_semi")
     return split_hot(keyed, group, hot_groups(suspects.select(group), group, total_rows=total))
 
 
