@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoweave.operators.ordering import numbered_within
+from phenoweave.operators.ordering import numbered_within, spread
 from phenoweave.operators.vocabulary import attach_term, terms_for
 
 ROW_GROUP = ("person_id", "measurement_datetime", "visit_occurrence_id")
@@ -87,7 +87,7 @@ def value_lookup(m: DataFrame, concept: DataFrame) -> DataFrame:
 
 def measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
     """Every measurement with its terms resolved and its row number; none dropped."""
-    resolved = numbered_within(resolve_terms(m, concept), list(ROW_GROUP), "measurement_id", lead_rows=m.select("person_id"))
+    resolved = numbered_within(resolve_terms(spread(m), concept), list(ROW_GROUP), "measurement_id", lead_rows=m.select("person_id"))
     return resolved.select(
         "measurement_id",
         "person_id",

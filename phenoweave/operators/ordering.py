@@ -105,6 +105,18 @@ def split_hot_groups(
     return split_hot(keyed, group, hot_groups(suspects.select(group), group, total_rows=total))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's default parallelism when its source yields fewer
+    splits (few large files or row groups), so per-row work is not left to a few tasks.
+    A table read from many files, and any streaming frame, is returned unchanged."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def _block_count(df: DataFrame, n_blocks: int | None) -> int:
     if n_blocks:
         return max(1, int(n_blocks))

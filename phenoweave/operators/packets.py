@@ -29,7 +29,7 @@ from phenoweave.functions.json import camel_case, document_json
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
-from phenoweave.operators.ordering import split_hot
+from phenoweave.operators.ordering import split_hot, spread
 from phenoweave.operators.vocabulary import terms_for
 from phenoweave.operators.sections import (
     DEFAULT_CREATOR,
@@ -146,6 +146,7 @@ def classified_parts(measurement: DataFrame, concept: DataFrame, with_value_term
     ids = ["measurement_concept_id", "unit_concept_id"] + (["value_as_concept_id"] if with_value_terms else [])
     terms = terms_for(concept, measurement, *ids)
     cold, hot = split_hot(measurement)
+    cold, hot = spread(cold), (spread(hot) if hot is not None else None)
 
     def classify_part(part: DataFrame) -> DataFrame:
         return classify(part, concept, with_value_terms, terms=terms)

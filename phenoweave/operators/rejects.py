@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from phenoweave.functions.numbers import parse_number
 from phenoweave.operators.deaths import distinct_deaths, first_record_per_person
+from phenoweave.operators.ordering import spread
 from phenoweave.operators.vocabulary import attach_term, terms_for
 
 REASONS = ("no_value", "unmapped_assay", "missing_source_value", "bad_number", "unmapped_unit")
@@ -116,7 +117,7 @@ def rejected_rows(
         ids = members.select("person_id").distinct()
         m = m.join(ids, "person_id", "left_semi")
         d = d.join(ids, "person_id", "left_semi")
-    out = measurement_rejections(classify(m, concept, with_value_terms=False))
+    out = measurement_rejections(classify(spread(m), concept, with_value_terms=False))
     out = out.unionByName(death_rejections(first_record_per_person(distinct_deaths(person, d, concept))))
     if members is not None:
         out = out.unionByName(unknown_person_rejections(person, members))
