@@ -148,3 +148,21 @@ def test_documents_equal_brute_force(spark, data_dir, folder):
     assert got.keys() == want.keys()
     wrong = [k for k in want if got[k] != want[k]]
     assert not wrong, (wrong[:3], got[wrong[0]], want[wrong[0]])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_documents_equal_brute_force_with_hot_persons(spark, data_dir, folder, monkeypatch):
+    """Thresholds low enough that the persons with most measurements are gathered in two
+    levels (per day or id block, then concatenated); documents must not change."""
+    from phenoweave.operators import ordering
+
+    path = f"{data_dir}/{folder}"
+    tables = load_cdm(spark, path)
+    monkeypatch.setattr(ordering, "HOT_MIN_ROWS", 3)
+    monkeypatch.setattr(ordering, "HOT_SHARE", 0.002)
+    assert ordering.hot_values(tables.measurement, "person_id")
+    got = {r.id: json.loads(r.document) for r in export.documents(tables, CREATED).collect()}
+    want = expected_documents(path)
+    assert got.keys() == want.keys()
+    wrong = [k for k in want if got[k] != want[k]]
+    assert not wrong, (wrong[:3], got[wrong[0]], want[wrong[0]])
