@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phenoweave.llm import byte_bpe, packing, token_counts
+from phenoweave.llm import byte_bpe, packing, passages, personal_data, quality_rules, simhash, token_counts, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,28 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
     return packing.packed_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), capacity=2048)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measurements, failed rules and verdict of every document."""
+    return quality_rules.judged(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.personal_data(_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in two bits or fewer."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, radius=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that repeat, nearly or exactly, across documents."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict by address rules and link graph."""
+    return url_filter.judged_pages(_table(spark, folder, "pages"))
