@@ -5,8 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from phenoweave.llm import byte_bpe, packing, passages, personal_data, quality_rules, simhash, token_counts, url_filter
+from pyspark.sql import functions as F
+
+from phenoweave.llm import (
+    byte_bpe,
+    nearest_vectors,
+    packing,
+    passages,
+    personal_data,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +67,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict by address rules and link graph."""
     return url_filter.judged_pages(_table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents never teaches the scores."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    examples = toxicity.labelled_sample(documents, labels.where(~held_out), most=20_000)
+    scores = toxicity.toxicity(documents, examples, threshold=0.7)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
