@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoweave.operators.ordering import numbered_within, spread
+from phenoweave.operators.ordering import numbered_within
 from phenoweave.operators.vocabulary import attach_term, terms_for
 
 ROW_GROUP = ("person_id", "measurement_datetime", "visit_occurrence_id")
@@ -46,7 +46,7 @@ def measurement_row_number(m: DataFrame) -> DataFrame:
     """``row_number`` within (person, time, visit) by ascending id, and the group's size.
 
     Partitioning on all three keys spreads a person with a long history over many tasks; a
-    single group holding a large share of all rows is numbered in id ranges instead.
+    single group of very many rows is numbered in id ranges instead.
     """
     slim = m.select("measurement_id", *ROW_GROUP)
     numbered = numbered_within(
@@ -55,13 +55,12 @@ def measurement_row_number(m: DataFrame) -> DataFrame:
     return numbered.select("measurement_id", "person_id", "row_number", "group_size")
 
 
-def resolve_terms(m: DataFrame, concept: DataFrame) -> DataFrame:
+def resolve_terms(m: DataFrame, terms: DataFrame) -> DataFrame:
     """Adds ``assay_id/label``, ``unit_id/label``, ``unit_concept_id`` match and ``value_id/label``.
 
     ``value_label`` is the concept's name here; documents label coded values with the
     source text instead.
     """
-    terms = terms_for(concept, m, "measurement_concept_id", "unit_concept_id", "value_as_concept_id")
     out = attach_term(m, terms, "measurement_concept_id", "assay")
     out = attach_term(out, terms, "unit_concept_id", "unit", keep_concept_id=True)
     out = attach_term(out, terms, "value_as_concept_id", "value")
@@ -86,8 +85,13 @@ def value_lookup(m: DataFrame, concept: DataFrame) -> DataFrame:
 
 
 def measurements(m: DataFrame, concept: DataFrame) -> DataFrame:
-    """Every measurement with its terms resolved and its row number; none dropped."""
-    resolved = numbered_within(resolve_terms(spread(m), concept), list(ROW_GROUP), "measurement_id", lead_rows=m.select("person_id"))
+    """Every measurement with its terms resolved and its row number; none dropped.
+
+    Rows are numbered first, so that the shuffle does not carry the terms.
+    """
+    terms = terms_for(concept, m, "measurement_concept_id", "unit_concept_id", "value_as_concept_id")
+    numbered = numbered_within(m, list(ROW_GROUP), "measurement_id", lead_rows=m.select("person_id"))
+    resolved = resolve_terms(numbered, terms)
     return resolved.select(
         "measurement_id",
         "person_id",

@@ -7,8 +7,8 @@ block is processed by its own task, and what a block needs from the blocks befor
 count or a maximum) is computed on the per-block summary, which has one row per block and
 is therefore safe to broadcast.
 
-Groups holding a large share of all rows ("hot" groups) are found with a cheap count and
-split off on the scan, so that ordinary groups keep the simple one-task-per-group plan.
+Groups of very many rows ("hot" groups) are found with a cheap count and split off on the
+scan, so that ordinary groups keep the simple one-task-per-group plan.
 """
 
 from __future__ import annotations
@@ -17,73 +17,34 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phenoweave.session import written
 
-# A group is hot when it holds more than HOT_SHARE of all rows and more than HOT_MIN_ROWS
-# rows. At most 1 / HOT_SHARE groups can pass, which bounds the broadcast hot set; every
-# other group is handled by one task.
-HOT_SHARE = 1e-4
+
+#: A group with more rows is hot. Its own size decides, whatever the size of the table, so what
+#: one task handles stays bounded.
 HOT_MIN_ROWS = 100_000
 
 
-def hot_groups(
-    rows: DataFrame,
-    group: str = "person_id",
-    share: float | None = None,
-    min_rows: int | None = None,
-    total_rows: int | None = None,
-) -> DataFrame:
-    """Groups holding more than ``share`` of all rows and more than ``min_rows`` rows.
+def hot_groups(rows: DataFrame, group: str = "person_id", min_rows: int | None = None) -> DataFrame:
+    """The values of ``group`` with more than ``min_rows`` rows, written once.
 
-    ``rows`` needs only the group column (a one-column scan); counts combine on the map
-    side; ``total_rows`` gives the share's base when ``rows`` is only a part of the table. The result has at most ``1 / share`` rows, so it is safe to broadcast; when it is
-    empty (the usual case) groups are handled without any split.
+    ``rows`` needs only the group column (a one-column scan); counts combine on the map side.
     """
-    share = HOT_SHARE if share is None else share
-    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
+    least = HOT_MIN_ROWS if min_rows is None else min_rows
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).scalar() if total_rows is None else F.lit(int(total_rows))
-    return sizes.where((F.col("_n") > F.lit(int(min_rows))) & (F.col("_n") > total * F.lit(float(share)))).select(
-        group, F.lit(True).alias("_hot")
-    )
-
-
-# Hot values found per (source plan, column, thresholds) in this process. The hot set only
-# decides which of two equivalent plans a row takes, never a result, so a remembered set
-# is always safe to reuse; it holds at most 1 / HOT_SHARE values.
-_HOT_VALUES: dict[tuple, list] = {}
-
-
-def hot_values(source: DataFrame, column: str) -> list:
-    """The hot values of a simple ``column`` of ``source``, remembered for the session."""
-    key = (source.select(column).semanticHash(), column, HOT_SHARE, HOT_MIN_ROWS)
-    if key not in _HOT_VALUES:
-        rows = source.select(column)
-        total = rows.count()
-        found = [] if total <= HOT_MIN_ROWS else [r[0] for r in hot_groups(rows, column, total_rows=total).collect()]
-        _HOT_VALUES[key] = found
-    return _HOT_VALUES[key]
-
-
-def _hot_frame(source: DataFrame, column: str, values: list) -> DataFrame:
-    field = source.select(column).schema.fields[0]
-    return source.sparkSession.createDataFrame([(v,) for v in values], f"`{column}` {field.dataType.simpleString()}")
+    return written(sizes.where(F.col("_n") > F.lit(int(least))).select(group))
 
 
 def split_hot(rows: DataFrame, group: str = "person_id", hot: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """``rows`` of ordinary groups, and rows of hot groups (None when there are none).
 
-    The split is a broadcast semi/anti join straight on ``rows``, so it sits on the scan,
-    before any per-row work; with no hot group it costs one small aggregation.
+    The split is a semi and an anti join straight on ``rows``, so it sits on the scan, before any
+    per-row work; with no hot group it costs one small aggregation.
     """
-    if hot is None:
-        values = hot_values(rows, group)
-        if not values:
-            return rows, None
-        hot = _hot_frame(rows, group, values)
-    elif hot.isEmpty():
+    hot = hot_groups(rows.select(group), group) if hot is None else hot
+    if hot.isEmpty():
         return rows, None
-    ids = F.broadcast(hot.select(group))
-    return rows.join(ids, group, "left_anti"), rows.join(ids, group, "left_semi")
+    return rows.join(hot, group, "left_anti"), rows.join(hot, group, "left_semi")
 
 
 def split_hot_groups(
@@ -94,27 +55,12 @@ def split_hot_groups(
     A group can only be hot if its ``lead`` value is, so the cheap, map-side-combined count
     of ``lead`` (over ``lead_rows`` if given, e.g. one column of the source table) comes
     first; usually nothing is hot and the check ends there. Only the rows of hot ``lead``
-    values are then counted per whole group, against the same total.
+    values are then counted per whole group.
     """
-    source = (keyed if lead_rows is None else lead_rows).select(lead)
-    leads = hot_values(source, lead)
-    if not leads:
+    leads = hot_groups((keyed if lead_rows is None else lead_rows).select(lead), lead)
+    if leads.isEmpty():
         return keyed, None
-    total = source.count()
-    suspects = keyed.join(F.broadcast(_hot_frame(source, lead, leads)), lead, "left_semi")
-    return split_hot(keyed, group, hot_groups(suspects.select(group), group, total_rows=total))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's default parallelism when its source yields fewer
-    splits (few large files or row groups), so per-row work is not left to a few tasks.
-    A table read from many files, and any streaming frame, is returned unchanged."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return split_hot(keyed, group, hot_groups(keyed.join(leads, lead, "left_semi").select(group), group))
 
 
 def _block_count(df: DataFrame, n_blocks: int | None) -> int:
@@ -178,9 +124,8 @@ def numbered_within(
     """Adds ``number_col``: 1, 2, ... within each group in ascending ``order_col`` (and the
     group's row count as ``size_col``).
 
-    Ordinary groups use a window partitioned by the group. A group holding a large share of
-    all rows (its first column's value must then hold one too, which is checked first) (see :func:`hot_groups`) is instead cut into
-    contiguous ranges of ``order_col``: each range is numbered on its own task and shifted
+    Ordinary groups use a window partitioned by the group. A hot group (see :func:`hot_groups`)
+    is instead cut into contiguous ranges of ``order_col``: each range is numbered on its own task and shifted
     by the counts of the ranges before it, taken from a table of one row per (group, range).
     ``lead_rows`` may give a cheaper frame holding the first group column for the check.
     """
@@ -202,7 +147,7 @@ def numbered_within(
         F.sum("_n").over(Window.partitionBy("_g")).cast("int").alias("_size"),
     )
     inner = Window.partitionBy("_g", "_blk").orderBy(order_col)
-    numbered = blocks.join(F.broadcast(offsets), ["_g", "_blk"]).withColumn(
+    numbered = blocks.join(offsets, ["_g", "_blk"]).withColumn(
         number_col, (F.col("_offset") + F.row_number().over(inner)).cast("int")
     )
     if size_col:

@@ -5,7 +5,7 @@ first) and then id. Each entry is rendered to JSON text on the task that reads i
 moves to the person is pre-rendered text.
 
 Most persons are gathered with one shuffle: their entries are collected and sorted per
-person. A person holding a large share of all rows (see
+person. A person with very many rows (see
 :func:`phenoweave.operators.ordering.hot_groups`) must not be
 sorted in one task, so their entries are gathered in two levels:
 
@@ -14,8 +14,8 @@ sorted in one task, so their entries are gathered in two levels:
 2. the person's chunks, each already in order, are put in chunk order and concatenated.
 
 Chunks are contiguous in document order, so both paths give the same fully ordered list.
-The hot set is found from a one-column count and is small by construction, so it is
-broadcast to split the rows without a shuffle.
+The hot set is found from a one-column count and written once, so Spark knows its size and
+broadcasts it, to split the rows without a shuffle, if it is small.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from phenoweave.functions.json import camel_case, document_json
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
-from phenoweave.operators.ordering import split_hot, spread
+from phenoweave.operators.ordering import split_hot
 from phenoweave.operators.vocabulary import terms_for
 from phenoweave.operators.sections import (
     DEFAULT_CREATOR,
@@ -146,7 +146,6 @@ def classified_parts(measurement: DataFrame, concept: DataFrame, with_value_term
     ids = ["measurement_concept_id", "unit_concept_id"] + (["value_as_concept_id"] if with_value_terms else [])
     terms = terms_for(concept, measurement, *ids)
     cold, hot = split_hot(measurement)
-    cold, hot = spread(cold), (spread(hot) if hot is not None else None)
 
     def classify_part(part: DataFrame) -> DataFrame:
         return classify(part, concept, with_value_terms, terms=terms)

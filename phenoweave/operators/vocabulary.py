@@ -2,11 +2,11 @@
 
 A full vocabulary holds millions of concepts, but a fact table references only a small
 share of them. :func:`terms_for` first semi-joins the vocabulary to the ids the facts use
-(a distinct over a few id columns, combined on the map side), which keeps the dimension
-small enough for Spark to broadcast. Spark still checks the size: the broadcast happens only
-under ``spark.sql.autoBroadcastJoinThreshold`` (statically, or at run time under adaptive
-execution), and above it the lookup falls back to a sort-merge join, where adaptive
-execution splits hot keys such as ``0`` or a common unit.
+(a distinct over a few id columns, combined on the map side) and writes the result once, so
+Spark knows its true size when it plans the lookups: under
+``spark.sql.autoBroadcastJoinThreshold`` the terms are broadcast and the facts stay where they
+are; above it the lookup is a sort-merge join, where adaptive execution splits hot keys such as
+``0`` or a common unit.
 
 Every lookup of one fact table joins the same projected term table, so Spark builds and
 broadcasts it once and reuses the exchange for the assay, unit and value lookups.
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoweave.functions.curie import curie, nullable_curie
+from phenoweave.session import written
 
 UNMATCHED_ID = ":"
 
@@ -33,13 +34,13 @@ def concept_terms(concept: DataFrame) -> DataFrame:
 
 
 def terms_for(concept: DataFrame, facts: DataFrame, *id_columns: str) -> DataFrame:
-    """Terms of only the concepts that ``facts`` references in ``id_columns``."""
+    """Terms of only the concepts that ``facts`` references in ``id_columns``, written once."""
     used = (
         facts.select(F.explode(F.array(*[F.col(c) for c in id_columns])).alias("concept_id"))
         .where(F.col("concept_id").isNotNull())
         .distinct()
     )
-    return concept_terms(concept.join(used, "concept_id", "left_semi"))
+    return written(concept_terms(concept.join(used, "concept_id", "left_semi")))
 
 
 def attach_term(facts: DataFrame, terms: DataFrame, key: str, prefix: str, keep_concept_id: bool = False) -> DataFrame:

@@ -180,7 +180,7 @@ def approx_distinct_persons_per_assay(m: DataFrame, rsd: float = 0.02) -> DataFr
     )
 
 
-def approx_distinct_counts(m: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_counts(m: DataFrame, rsd: float = 0.01) -> DataFrame:
     return m.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("person_id", rsd).cast("bigint").alias("approx_persons"),

@@ -149,8 +149,8 @@ def unmapped_concept_usage(tables: CdmTables) -> DataFrame:
 def visit_link_check(m: DataFrame, visits: DataFrame) -> DataFrame:
     """Each measurement's visit link: 'none', 'missing', 'foreign' or 'valid'.
 
-    ``within_visit`` is, for valid links, whether the measurement date lies in the visit
-    (an open end taken as the start day); NULL for other links. Rows without a visit are
+    ``within_visit`` is true for a valid link whose measurement date lies in the visit (an open
+    end taken as the start day), otherwise NULL. Rows without a visit are
     answered without a join.
     """
     absent = m.where(F.col("visit_occurrence_id").isNull()).select(
@@ -170,10 +170,8 @@ def visit_link_check(m: DataFrame, visits: DataFrame) -> DataFrame:
         .when(F.col("_vp") != F.col("person_id"), F.lit("foreign"))
         .otherwise(F.lit("valid"))
     )
-    within = F.when(
-        link == "valid",
-        (F.col("measurement_date") >= F.col("_vs")) & (F.col("measurement_date") <= F.coalesce(F.col("_ve"), F.col("_vs"))),
-    )
+    last_day = F.coalesce("_ve", "_vs")
+    within = F.when((link == "valid") & F.col("measurement_date").between(F.col("_vs"), last_day), F.lit(True))
     return absent.unionByName(linked.select("measurement_id", link.alias("link"), within.alias("within_visit")))
 
 
@@ -286,8 +284,8 @@ SELECT m.measurement_id,
        CASE WHEN m.visit_occurrence_id IS NULL THEN 'none' WHEN v.visit_occurrence_id IS NULL THEN 'missing'
             WHEN v.person_id <> m.person_id THEN 'foreign' ELSE 'valid' END AS link,
        CASE WHEN m.visit_occurrence_id IS NOT NULL AND v.visit_occurrence_id IS NOT NULL AND v.person_id = m.person_id
-            THEN m.measurement_date >= v.visit_start_date
-                 AND m.measurement_date <= coalesce(v.visit_end_date, v.visit_start_date) END AS within_visit
+                 AND m.measurement_date BETWEEN v.visit_start_date AND coalesce(v.visit_end_date, v.visit_start_date)
+            THEN true END AS within_visit
 FROM measurement m LEFT JOIN visit_occurrence v ON v.visit_occurrence_id = m.visit_occurrence_id
 """
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 _UTC_NAMES = {"UTC", "Etc/UTC", "Z", "GMT", "Etc/GMT", "+00:00", "UTC+00:00", "GMT+00:00"}
 
@@ -29,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` written once under :func:`checkpoint_root` and read back.
+
+    Spark then knows their true size, so a join with them is broadcast only if they are small.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/written-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

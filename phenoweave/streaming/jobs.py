@@ -74,7 +74,7 @@ def start_measurement_packets(
     out = output_dir.rstrip("/")
 
     def convert(batch: DataFrame, batch_id: int) -> None:
-        c = classify(batch, concept)
+        c = classify(batch, concept, terms=concept_terms(concept))
         _write_batch(c.where(F.col("reason").isNull()).select(*entry_columns()), f"{out}/entries", batch_id)
         _write_batch(measurement_rejections(c), f"{out}/rejected_rows", batch_id)
 
@@ -253,9 +253,9 @@ def start_assay_daily_counts(
         # Every batch records the greatest time seen so far, so only the previous batch's
         # partition is read (the seed stands before batch 0).
         seen = spark.read.parquet(f"{out}/high_water").where(F.col("batch_id") == F.lit(int(batch_id) - 1))
-        carried = seen.agg(F.max("high_water")).first()[0]
+        carried = seen.agg(F.max("high_water")).scalar()
         ranked = running_max_before(timed, "measurement_id", "measurement_datetime", "_before")
-        before = F.greatest(F.col("_before"), F.lit(carried).cast("timestamp_ntz")) if carried is not None else F.col("_before")
+        before = F.greatest(F.col("_before"), carried)
         judged = ranked.withColumn("_late", F.coalesce(F.col("measurement_datetime") < before - allowance, F.lit(False)))
         judged = judged.persist()
         try:
@@ -269,7 +269,7 @@ def start_assay_daily_counts(
             late = judged.where(F.col("_late")).agg(F.count(F.lit(1)).alias("n_late"))
             _write_batch(late, f"{out}/late_rows", batch_id)
             high = judged.agg(F.max("measurement_datetime").alias("_m")).select(
-                F.greatest(F.col("_m"), F.lit(carried).cast("timestamp_ntz")).alias("high_water")
+                F.greatest(F.col("_m"), carried).alias("high_water")
             )
             _write_batch(high, f"{out}/high_water", batch_id)
         finally:

@@ -159,8 +159,7 @@ def test_documents_equal_brute_force_with_hot_persons(spark, data_dir, folder, m
     path = f"{data_dir}/{folder}"
     tables = load_cdm(spark, path)
     monkeypatch.setattr(ordering, "HOT_MIN_ROWS", 3)
-    monkeypatch.setattr(ordering, "HOT_SHARE", 0.002)
-    assert ordering.hot_values(tables.measurement, "person_id")
+    assert not ordering.hot_groups(tables.measurement).isEmpty()
     got = {r.id: json.loads(r.document) for r in export.documents(tables, CREATED).collect()}
     want = expected_documents(path)
     assert got.keys() == want.keys()

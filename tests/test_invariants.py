@@ -66,13 +66,13 @@ def test_no_python_udf_in_plans(odd):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("share,min_rows", [(None, None), (0.0, 0), (0.01, 5)])
-def test_document_order_matches_full_sort(spark, odd, share, min_rows):
+@pytest.mark.parametrize("min_rows", [None, 0, 20])
+def test_document_order_matches_full_sort(spark, odd, min_rows):
     """Gathering in one level, in two levels, or mixed equals sorting each person's rows."""
     c = classify(odd.measurement, odd.concept).where(F.col("reason").isNull())
     cold, hot = c, None
-    if share is not None:
-        cold, hot = ordering.split_hot(c, hot=ordering.hot_groups(odd.measurement.select("person_id"), share=share, min_rows=min_rows))
+    if min_rows is not None:
+        cold, hot = ordering.split_hot(c, hot=ordering.hot_groups(odd.measurement.select("person_id"), min_rows=min_rows))
         assert hot is not None
     lists = {r.person_id: list(r.ids) for r in packets.ordered_lists(cold, F.col("measurement_id"), "ids", hot_rows=hot).collect()}
     text = {
@@ -238,8 +238,43 @@ def test_hot_groups_are_numbered_and_collected_exactly(spark, data_dir, monkeypa
     path = f"{data_dir}/odd"
     odd = load_cdm(spark, path)
     monkeypatch.setattr(ordering, "HOT_MIN_ROWS", 3)
-    monkeypatch.setattr(ordering, "HOT_SHARE", 0.0005)
     assert not ordering.hot_groups(odd.measurement.select("person_id")).isEmpty()
     assert_matches_sql(measurements.measurement_row_number(odd.measurement), path, measurements.MEASUREMENT_ROW_NUMBER_SQL)
     assert_matches_sql(quality.duplicate_measurement_resends(odd.measurement), path, quality.DUPLICATE_MEASUREMENT_RESENDS_SQL)
     assert_matches_sql(measurements.measurements(odd.measurement, odd.concept), path, measurements.MEASUREMENTS_SQL)
+
+
+def test_own_size_makes_a_group_hot(spark):
+    """A group is split the same way in a small table and in one that holds much more besides."""
+    big = spark.range(50).select(F.lit(1).cast("long").alias("person_id"))
+    others = spark.range(100, 20_000).select(F.col("id").alias("person_id"))
+    for rows in (big, big.union(others)):
+        assert [r.person_id for r in ordering.hot_groups(rows, min_rows=40).collect()] == [1]
+
+
+def test_lookups_leave_measurements_where_they_are(spark, odd):
+    """A vocabulary above the broadcast limit does not make the measurements move."""
+    from phenoweave.operators.measurements import assay_lookup
+
+    filler = spark.range(10**6, 10**6 + 50_000).select(F.col("id").alias("concept_id"), F.sha2(F.col("id").cast("string"), 256).alias("concept_name"))
+    concept = odd.concept.unionByName(filler, allowMissingColumns=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        plan = assay_lookup(odd.measurement, concept)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_date_outside_a_valid_visit_is_not_within_it(spark):
+    from phenoweave.plans.quality import visit_link_check
+
+    m = spark.sql(
+        "select id as measurement_id, 1L as person_id, 7L as visit_occurrence_id, date_add(date'2020-01-01', int(id)) as measurement_date from range(3)"
+    )
+    visits = spark.sql(
+        "select 7L as visit_occurrence_id, 1L as person_id, date'2020-01-01' as visit_start_date, date'2020-01-02' as visit_end_date"
+    )
+    found = {r.measurement_id: (r.link, r.within_visit) for r in visit_link_check(m, visits).collect()}
+    assert found == {0: ("valid", True), 1: ("valid", True), 2: ("valid", None)}

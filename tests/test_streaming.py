@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from phenoweave.operators.ordering import with_blocks
@@ -84,7 +87,17 @@ def test_person_counts_and_last_encounter(spark, data_dir, scratch):
     assert len(snapshots) >= 2
 
 
-def test_daily_counts_drop_late_rows_exactly(spark, data_dir, scratch):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def machine_zone(request, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", request.param)
+        time.tzset()
+        yield
+    time.tzset()
+
+
+def test_daily_counts_drop_late_rows_exactly(spark, data_dir, scratch, machine_zone):
+    """Late rows are told apart the same way whatever the time zone of the machine."""
     t = load_cdm(spark, f"{data_dir}/odd")
     _run_in_two_phases(
         spark, t.measurement, "measurement_id", "measurement", scratch,
