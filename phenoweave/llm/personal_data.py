@@ -52,7 +52,8 @@ class Kind:
     """A kind of span: what proposes it, what confirms it, and how sure that makes us.
 
     ``score`` rises by 0.3 where ``context`` is found shortly before the span. Kinds with a score
-    of at least ``THRESHOLD`` need no context.
+    of at least ``THRESHOLD`` need no context. The search goes on after the match, or after
+    ``step``, the start of a match, where a false match can hide a true one.
     """
 
     name: str
@@ -60,6 +61,27 @@ class Kind:
     context: str
     score: float
     confirmed: object = lambda value: F.lit(True)
+    step: str = ""
+
+    @property
+    def search(self) -> str:
+        """The pattern to search for; its first group is the span."""
+        return f"(?=({self.pattern})){self.step}" if self.step else f"({self.pattern})"
+
+
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """An account number as long as its country's are; any length where the country has none or that does not fit."""
+    known = (f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:(?:{'|'.join(known)})\b|[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+\b)"
 
 
 THRESHOLD = 0.5
@@ -94,7 +116,7 @@ KINDS = (
         0.6,
         _n_digits(10, 15),
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", r"iban|account|konto|cuenta|compte", 0.6, _mod97),
+    Kind("iban", _iban(), r"iban|account|konto|cuenta|compte", 0.6, _mod97, step="[A-Z]{2}[0-9]{2}"),
     Kind("access_key", r"\bA(?:KI|SI)A[A-Z0-9]{16}\b", r"key|secret|token", 0.6),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"ssn|social|security|national id", 0.3),
 )
@@ -106,7 +128,7 @@ _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,score:double>>"
 
 def _spans(text: Column, number: int, kind: Kind) -> Column:
     """Confirmed spans of one kind, found by walking over the matches and the gaps between them."""
-    pattern = F.lit(kind.pattern)
+    pattern = F.lit(kind.search)
 
     def add(found: Column, part: Column) -> Column:
         start = found.at + F.length(part.gap)
@@ -119,11 +141,11 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
         )
         good = kind.confirmed(part.match) & (score >= THRESHOLD)
         spans = F.when(good, F.concat(found.spans, F.array(span))).otherwise(found.spans)
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct((start + F.length(part.passed)).alias("at"), spans.alias("spans"))
 
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
-    parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
+    matches, passed = (F.regexp_extract_all(text, pattern, F.lit(group)) for group in (1, 0))
+    gaps = F.slice(F.split(text, kind.search, -1), F.lit(1), F.size(matches))
+    parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), passed.alias("passed"))
     none = F.array().cast(_SPANS)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     return F.when(F.rlike(text, pattern), F.aggregate(parts, start, add).spans).otherwise(none)

@@ -72,6 +72,14 @@ def test_checksums_and_context_decide_on_added_kinds(spark):
     assert found("part 123-45-6789") == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """The account numbers are made up for the test."""
+    number = "GB82 WEST 1234 5698 7654 32"
+    for text in ("{} Please pay", "{} BIC NWBKGB2L", "{} 17", "DE44 {}", "REF AB12 {} X", "{}"):
+        row = spark.range(1).select(personal_data.redacted(F.lit(text.format(number)))).first()
+        assert row[0] == text.format("[IBAN]")
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     row = spark.createDataFrame([("to é a@b.com, or +1 (578) 555-6437.",), ("clean",), (None,), ("",)], "text string")
     assert [r[0] for r in row.select(personal_data.redacted(F.col("text"))).collect()] == [
