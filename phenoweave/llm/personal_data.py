@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phenoweave.llm.expressions import let
 
-#: Characters before a span in which context words are looked for.
+#: Characters before and after a span in which context words are looked for.
 CONTEXT = 48
 
 
@@ -51,7 +51,7 @@ def _n_digits(least: int, most: int):
 class Kind:
     """A kind of span: what proposes it, what confirms it, and how sure that makes us.
 
-    ``score`` rises by 0.3 where ``context`` is found shortly before the span. Kinds with a score
+    ``score`` rises by 0.3 where ``context`` is found shortly before or after the span. Kinds with a score
     of at least ``THRESHOLD`` need no context. The search goes on after the match, or after
     ``step``, the start of a match, where a false match can hide a true one.
     """
@@ -65,8 +65,9 @@ class Kind:
 
     @property
     def search(self) -> str:
-        """The pattern to search for; its first group is the span."""
-        return f"(?=({self.pattern})){self.step}" if self.step else f"({self.pattern})"
+        """The pattern to search for; its groups are the span and the characters after it."""
+        after = f"((?s:.{{0,{CONTEXT}}}))"
+        return f"(?=({self.pattern}){after}){self.step}" if self.step else f"({self.pattern})(?={after})"
 
 
 #: Countries by the length of their account numbers.
@@ -127,13 +128,18 @@ _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,score:double>>"
 
 
 def _spans(text: Column, number: int, kind: Kind) -> Column:
-    """Confirmed spans of one kind, found by walking over the matches and the gaps between them."""
+    """Confirmed spans of one kind, found by walking over the matches and the gaps between them.
+
+    A match shortly after one with context shares it, so that one label serves a list of any length.
+    """
     pattern = F.lit(kind.search)
 
     def add(found: Column, part: Column) -> Column:
         start = found.at + F.length(part.gap)
         end = start + F.length(part.match)
-        near = F.rlike(F.lower(F.right(part.gap, F.lit(CONTEXT))), F.lit(kind.context))
+        before = F.right(F.concat(found.before, part.gap), F.lit(CONTEXT))
+        listed = found.near & (F.length(part.gap) < CONTEXT)
+        near = listed | F.rlike(F.lower(F.concat_ws("\n", before, part.after)), F.lit(kind.context))
         score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
         span = F.struct(
             start.alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind.name).alias("kind"),
@@ -141,13 +147,14 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
         )
         good = kind.confirmed(part.match) & (score >= THRESHOLD)
         spans = F.when(good, F.concat(found.spans, F.array(span))).otherwise(found.spans)
-        return F.struct((start + F.length(part.passed)).alias("at"), spans.alias("spans"))
+        at, before = start + F.length(part.passed), F.right(F.concat(before, part.passed), F.lit(CONTEXT))
+        return F.struct(at.alias("at"), before.alias("before"), near.alias("near"), spans.alias("spans"))
 
-    matches, passed = (F.regexp_extract_all(text, pattern, F.lit(group)) for group in (1, 0))
+    passed, matches, after = (F.regexp_extract_all(text, pattern, F.lit(group)) for group in range(3))
     gaps = F.slice(F.split(text, kind.search, -1), F.lit(1), F.size(matches))
-    parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), passed.alias("passed"))
+    parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), passed.alias("passed"), after.alias("after"))
     none = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), none.alias("spans"))
     return F.when(F.rlike(text, pattern), F.aggregate(parts, start, add).spans).otherwise(none)
 
 

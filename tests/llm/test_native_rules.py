@@ -70,6 +70,9 @@ def test_checksums_and_context_decide_on_added_kinds(spark):
     assert found("pay to GB83 WEST 1234 5698 7654 32 now") == []
     assert found("her SSN is 123-45-6789") == ["national_id"]
     assert found("part 123-45-6789") == []
+    assert found("SSN: " + ", ".join(f"123-45-{n}" for n in range(6700, 6720))) == ["national_id"] * 20
+    assert found("123-45-6789 (SSN)") == ["national_id"]
+    assert found("SSN" + " " * 50 + "123-45-6789" + " " * 50 + "SSN") == []
 
 
 def test_account_numbers_end_where_their_country_says(spark):
