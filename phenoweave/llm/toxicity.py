@@ -1,17 +1,17 @@
 """Toxicity of texts, judged by the labelled examples most like them.
 
-Texts are compared by the cosine of their TF-IDF vectors over the words that tell toxic examples
-from others. An inverted index finds the nearest examples exactly: examples are cut into blocks,
-and the highest weight of each word in a block bounds what any example there can score, so most
-blocks are never opened. Neighbours vote by similarity.
+Texts are compared by the cosine of their TF-IDF vectors over all words of the examples, in which
+words weigh more the better they tell toxic examples from others. An inverted index finds the nearest examples exactly: examples are cut into blocks,
+and the highest weight of each word in a block bounds what any example there can score, so blocks
+that cannot matter are never opened. Neighbours vote by similarity.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK = 64
+BLOCK = 1 << 15
 _TO_SPACE = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 
 
@@ -28,6 +28,31 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_TO_SPACE).split()
 
 
+class Postings(Mapping):
+    """Places and weights of the examples with a word, by block; cut from common arrays when asked for."""
+
+    def __init__(self, columns: dict[bytes, int], ends: np.ndarray, rows: np.ndarray, weights: np.ndarray):
+        self.columns, self.ends, self.rows, self.weights = columns, ends, rows, weights
+
+    def __getitem__(self, word: bytes) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        column = self.columns[word]
+        start, end = self.ends[column - 1] if column else 0, self.ends[column]
+        rows, weights, blocks = self.rows[start:end], self.weights[start:end], {}
+        at = 0
+        while at < len(rows):
+            block = int(rows[at]) // BLOCK
+            stop = len(rows) if rows[-1] < (block + 1) * BLOCK else int(np.searchsorted(rows, (block + 1) * BLOCK))
+            blocks[block] = rows[at:stop] - block * BLOCK, weights[at:stop]
+            at = stop
+        return blocks
+
+    def __iter__(self) -> Iterator[bytes]:
+        return iter(self.columns)
+
+    def __len__(self) -> int:
+        return len(self.columns)
+
+
 class ExampleIndex:
     """Labelled examples by word, for exact search by cosine."""
 
@@ -39,21 +64,31 @@ class ExampleIndex:
         self.rate, self.blank_rate = rate, (sum(blank) + rate) / (len(blank) + 1)
         named = sorted((e for e in examples if e[2]), key=lambda e: (sorted(e[2]), e[0]))
         self.ids, self.labels = [e[0] for e in named], np.array([e[1] for e in named], float)
-        found_in = Counter(word for _, _, counts in named for word in counts)
-        self.idf = {word: math.log(1 + len(examples) / n) for word, n in found_in.items()}
-        self.postings: dict[bytes, dict[int, tuple[np.ndarray, np.ndarray]]] = {}
-        self.highest: dict[bytes, np.ndarray] = {}
-        lists = defaultdict(lambda: defaultdict(list))
-        for row, (_, _, counts) in enumerate(named):
-            for word, weight in self.vector(counts).items():
-                lists[word][row // BLOCK].append((row % BLOCK, weight))
-        for word, blocks in lists.items():
-            self.postings[word] = {b: tuple(map(np.array, zip(*rows))) for b, rows in blocks.items()}
-            self.highest[word] = np.zeros(-(-len(named) // BLOCK))
-            for block, (_, weights) in self.postings[word].items():
-                self.highest[word][block] = weights.max()
+        columns: dict[bytes, int] = {}
+        column = np.fromiter((columns.setdefault(word, len(columns)) for e in named for word in e[2]), np.int32)
+        count = np.fromiter((n for e in named for n in e[2].values()), float)
+        row = np.repeat(np.arange(len(named)), [len(e[2]) for e in named])
+        found_in = np.bincount(column, minlength=len(columns))
+        toxic_in = np.bincount(column, self.labels[row], minlength=len(columns))
+        weight = np.log(1 + len(examples) / found_in) * self._telling(found_in, toxic_in, len(examples), rate)
+        self.idf = dict(zip(columns, weight.tolist()))
+        weights = (1 + np.log(count)) * weight[column]
+        weights /= np.sqrt(np.bincount(row, weights**2, minlength=len(named)))[row]
+        order = np.argsort(column, kind="stable")
+        row, weights, ends = row[order], weights[order], np.cumsum(found_in)
+        self.postings = Postings(columns, ends, row.astype(np.int32), weights)
+        self.n_blocks = -(-len(named) // BLOCK)
         self.score = lru_cache(maxsize=100_000)(self._score)
 
+    @staticmethod
+    def _telling(found_in: np.ndarray, toxic_in: np.ndarray, n: int, rate: float) -> np.ndarray:
+        """Weight of words by their chi-square against the label; at least 1, so that every word counts."""
+        if not 0 < rate < 1:
+            return np.ones(len(found_in))
+        expected = found_in * rate
+        chi2 = (toxic_in - expected) ** 2 / (expected * (1 - rate)) * n / np.maximum(n - found_in, 1)
+        return 1 + np.sqrt(chi2)
+
     def vector(self, counts: dict[bytes, int]) -> dict[bytes, float]:
         weights = {word: (1 + math.log(n)) * self.idf[word] for word, n in counts.items()}
         length = math.sqrt(sum(w * w for w in weights.values()))
@@ -62,18 +97,23 @@ class ExampleIndex:
     def nearest(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` nearest examples, the nearest first."""
         query = self.vector(counts)
-        bounds = sum(weight * self.highest[word] for word, weight in query.items())
+        postings = {word: self.postings[word] for word in query}
+        bounds = np.zeros(self.n_blocks)
+        for word, weight in query.items():
+            for block, (_, weights) in postings[word].items():
+                bounds[block] += weight * weights.max()
         rows, cosines = np.array([], int), np.array([])
         for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= 0 or len(rows) == self.k and bounds[block] < cosines[-1] - 1e-12:
                 break
-            scores = np.zeros(BLOCK)
-            for word, weight in query.items():
-                if block in self.postings[word]:
-                    places, weights = self.postings[word][block]
-                    scores[places] += weight * weights
+            found = [(*postings[word][block], weight) for word, weight in query.items() if block in postings[word]]
+            places = np.concatenate([places for places, _, _ in found])
+            scores = np.bincount(places, np.concatenate([weight * weights for _, weights, weight in found]))
             hit = np.flatnonzero(scores)
             rows, cosines = np.append(rows, block * BLOCK + hit), np.append(cosines, scores[hit])
+            if len(rows) > self.k:
+                near = cosines >= np.partition(cosines, -self.k)[-self.k] - 1e-11
+                rows, cosines = rows[near], cosines[near]
             best = np.lexsort((rows, -cosines.round(12)))[: self.k]
             rows, cosines = rows[best], cosines[best]
         return rows, cosines
@@ -91,56 +131,48 @@ class ExampleIndex:
         return self.score(tuple(sorted(Counter([w for w in words_of(text) if w in known]).items())))
 
 
-def telling_examples(
-    examples: DataFrame, most_words: int = 1000, least_chi2: float = 30.0
-) -> list[tuple[int, int, dict[bytes, int]]]:
-    """Id, label and counts of telling words of every example (``doc_id``, ``text``, ``toxic``).
+class Examples:
+    """Labelled examples as they travel to where texts are judged; each process indexes them once."""
 
-    A word tells if its chi-square against the label is at least ``least_chi2``; the
-    ``most_words`` highest are used. What comes back is bounded by the number of examples.
-    """
+    def __init__(self, counted: list[tuple[int, int, dict[bytes, int]]]):
+        self.counted = counted
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        counted, self.counted = self.counted, []
+        return ExampleIndex(counted)
+
+
+def counted_examples(examples: DataFrame) -> list[tuple[int, int, dict[bytes, int]]]:
+    """Id, label and word counts of every example (``doc_id``, ``text``, ``toxic``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, toxic in zip(*(column.to_pylist() for column in batch.columns)):
-                found = Counter(words_of(text))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": pa.array([doc_id] * len(found), pa.int64()),
-                        "toxic": pa.array([toxic] * len(found), pa.int32()),
-                        "word": pa.array(found.keys(), pa.binary()),
-                        "n": pa.array(found.values(), pa.int32()),
-                    }
-                )
-
-    texts = examples.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")), F.col("toxic").cast("int"))
-    labels = {row[0]: row[1] for row in texts.select("doc_id", "toxic").collect()}
-    n, n_toxic = len(labels), sum(labels.values())
-    if not 0 < n_toxic < n:
-        return [(doc_id, label, {}) for doc_id, label in labels.items()]
-    counted = texts.mapInArrow(count, "doc_id long, toxic int, word binary, n int")
-    both, toxic = F.col("documents"), F.col("toxic_documents")
-    expected = both * n_toxic / n
-    chi2 = (toxic - expected) ** 2 * n / (expected * (n - n_toxic)) * n / F.greatest(n - both, F.lit(1))
-    words = counted.groupBy("word").agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic_documents"))
-    words = words.where(both >= 5).withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2)
-    telling = words.orderBy(F.desc("chi2"), "word").limit(most_words).select("word")
-    found = defaultdict(dict)
-    for row in counted.join(F.broadcast(telling), "word").select("doc_id", "word", "n").toLocalIterator():
-        found[row.doc_id][bytes(row.word)] = row.n
-    return [(doc_id, label, found.get(doc_id, {})) for doc_id, label in sorted(labels.items())]
+            found = [Counter(words_of(text.as_py())) for text in batch.column(1)]
+            words = pa.array([list(counts) for counts in found], pa.list_(pa.binary()))
+            numbers = pa.array([list(counts.values()) for counts in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), words, numbers], names=["doc_id", "toxic", "words", "n"])
+
+    texts = examples.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
+    counted = texts.mapInArrow(count, "doc_id long, toxic int, words array<binary>, n array<int>")
+    known: dict[bytes, bytes] = {}
+    found = {}
+    for row in counted.toLocalIterator():
+        words = (known.setdefault(word, word) for word in map(bytes, row.words))
+        found[row.doc_id] = (row.doc_id, row.toxic, dict(zip(words, row.n)))
+    return [found[doc_id] for doc_id in sorted(found)]
 
 
 def toxicity(documents: DataFrame, examples: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1), ``predicted`` and ``evidence`` of every row of ``documents``.
 
     ``examples`` (``doc_id``, ``text``, ``toxic``) are a bounded set of labelled texts; ``evidence``
-    names the nearest ones. A text without telling words, a null one too, gets the rate among such
+    names the nearest ones. A text without words of the examples, a null one too, gets the rate among such
     examples; without any examples the score is 0. A null ``doc_id`` is passed on, repeated rows
     each get a row, and other columns are not read.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(telling_examples(examples))
+    shared = spark.sparkContext.broadcast(Examples(counted_examples(examples)))
     schema = T.StructType(
         [
             T.StructField("doc_id", documents.schema["doc_id"].dataType),
@@ -150,7 +182,7 @@ def toxicity(documents: DataFrame, examples: DataFrame, threshold: float = 0.7)
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex(shared.value)
+        index = shared.value.index
         for batch in batches:
             found = [index.judge(text.as_py()) for text in batch.column(1)]
             scores, evidence = pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))

@@ -65,6 +65,14 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert sum(r.predicted for r in rows if not r.toxic) <= 0.01 * len(rows)
 
 
+def test_copy_of_an_example_in_rare_words_is_compared_with_it(spark):
+    """The texts are made up for the test; no word is in more than one example."""
+    texts = [(i, " ".join(f"w{i}x{j}" for j in range(9)), int(i % 4 == 0)) for i in range(12)]
+    examples = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    found = toxicity.toxicity(examples.select("doc_id", "text"), examples).collect()
+    assert all(r.evidence == [r.doc_id] and (r.score > 0.5) == (r.doc_id % 4 == 0) for r in found)
+
+
 def test_odd_documents_and_no_examples(spark):
     rows = [(None, "x", 1), (2, None, 1), (3, "", 1), (3, "", 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, score int")
