@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoweave.llm import (
@@ -13,12 +13,15 @@ from phenoweave.llm import (
     packing,
     passages,
     personal_data,
+    quality_classifier,
     quality_rules,
+    ranked_search,
     simhash,
     token_counts,
     toxicity,
     url_filter,
 )
+from phenoweave.llm.labelled import labelled_sample
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,10 +77,27 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), every=100, k=10)
 
 
+def _held_out() -> Column:
+    """True for the third of all documents that never teaches a score."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the documents never teaches the scores."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
-    examples = toxicity.labelled_sample(documents, labels.where(~held_out), most=20_000)
+    examples = toxicity.labelled_sample(documents, labels.where(~_held_out()), most=20_000)
     scores = toxicity.toxicity(documents, examples, threshold=0.7)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "evidence")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document; a third of the documents never teaches the scores."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    examples = labelled_sample(documents, labels.where(~_held_out()), "quality", most=20_000)
+    scores = quality_classifier.quality(documents, examples, threshold=0.5)
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
