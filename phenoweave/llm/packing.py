@@ -8,6 +8,7 @@ fullest one is closed. Memory is bounded whatever the number of documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from functools import lru_cache
 from operator import add
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -72,13 +74,33 @@ def _id_memo(tokenizer_file: str) -> UnitMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
     def encode(units: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(units, add_special_tokens=False)
         return [pack(f"<{len(e)}I", *e.ids) for e in found]
 
-    return UnitMemo(encode, add)
+    encode_short = lru_cache(maxsize=1 << 16)(lambda unit: encode([unit])[0])
+
+    def encode_together(units: list[str]) -> list[bytes]:
+        """Words of letters are encoded as one text, whose ids are cut where a word ends."""
+        if len(units) == 1 and len(units[0]) < 32:
+            return [encode_short(units[0])]
+        words = [unit for unit in units if _WORD.fullmatch(unit)]
+        ids = np.array(tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(ends_word[ids]) + 4).tolist()
+        if len(ends) != len(words):  # a letter that becomes several when lower-cased
+            return encode(units)
+        data, others = ids.tobytes(), [unit for unit in units if not _WORD.fullmatch(unit)]
+        known = dict(zip(words, (data[start:end] for start, end in zip([0, *ends], ends))))
+        known.update(zip(others, encode(others)))
+        return [known[unit] for unit in units]
+
+    return UnitMemo(encode_together, add)
 
 
+_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
@@ -105,7 +127,7 @@ def packed_pieces(
         for batch in batches:
             pieces = []
             for row, text in enumerate(batch.column(1)):
-                ids = b"".join(memo.lookup(text.as_py())[1]) + end
+                ids = b"".join(memo.lookup(text.as_py().replace("\n", " "))[1]) + end  # white space has no ids
                 for number, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     pieces.append((row, number, at // 4, len(part) // 4, zlib.crc32(part)))
