@@ -25,22 +25,20 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoweave.functions.json import camel_case, document_json
+from phenoweave.functions.json import document_json
 from phenoweave.functions.times import time_element, whole_second
-from phenoweave.operators.persons import latest_visits, person_id_text, sex_code, sex_name
+from phenoweave.operators.persons import person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
 from phenoweave.operators.ordering import split_hot
 from phenoweave.operators.vocabulary import terms_for
 from phenoweave.operators.sections import (
     DEFAULT_CREATOR,
     DEFAULT_RESOURCES,
-    RESOURCE_FIELDS,
-    SCHEMA_VERSION,
-    first_facts,
     metadata_column,
     ontology_class,
+    person_facts,
     quantity,
-    subjects,
+    subject_columns,
     term,
 )
 
@@ -170,82 +168,25 @@ def packet_entry() -> Column:
     )
 
 
-# ----------------------------------------------------------------------------------------
-# proto3 JSON: camelCase names; zero numbers, empty text and the zero enum are left out.
+def attach_sections(persons: DataFrame, sections: dict[str, DataFrame] | None) -> DataFrame:
+    """``persons`` with one column per optional section; ``sections`` maps names to caller tables.
 
-
-def _nz(c: Column) -> Column:
-    return F.when(c != F.lit(0), c)
-
-
-def _ne(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)
-
-
-def _proto_term(term_id: Column, label: Column) -> Column:
-    return F.struct(_ne(term_id).alias("id"), _ne(label).alias("label"))
-
-
-def _proto_time(ts: Column) -> Column:
-    return F.when(ts.isNotNull(), F.struct(whole_second(ts).alias("timestamp")))
-
-
-def proto_entry() -> Column:
-    unit = _proto_term(F.col("unit_id"), F.col("unit_label"))
-    either = F.col("range_low").isNotNull() | F.col("range_high").isNotNull()
-    rng = F.when(either, F.struct(unit.alias("unit"), _nz(F.col("range_low")).alias("low"), _nz(F.col("range_high")).alias("high")))
-    qty = F.when(
-        F.col("value_as_number").isNotNull(),
-        F.struct(unit.alias("unit"), _nz(F.col("value")).alias("value"), rng.alias("referenceRange")),
-    )
-    coded = F.when(F.col("value_as_number").isNull(), _proto_term(F.col("value_id"), F.col("value_source_value")))
-    return F.struct(
-        _proto_term(F.col("assay_id"), F.col("assay_label")).alias("assay"),
-        F.struct(qty.alias("quantity"), coded.alias("ontologyClass")).alias("value"),
-        _proto_time(F.col("measurement_datetime")).alias("timeObserved"),
-    )
-
-
-def proto_subject() -> Column:
-    cid, label = F.col("cause_of_death_id"), F.col("cause_of_death_label")
-    vital = F.when(
-        F.col("n_facts").isNotNull(),
-        F.struct(
-            F.lit("DECEASED").alias("status"),
-            _proto_time(F.col("time_of_death")).alias("timeOfDeath"),
-            F.when(cid.isNotNull() & label.isNotNull(), _proto_term(cid, label)).alias("causeOfDeath"),
-        ),
-    )
-    code = sex_code(F.col("gender_concept_id"))
-    return F.struct(
-        person_id_text(F.col("person_id")).alias("id"),
-        whole_second(F.col("birth_datetime")).alias("dateOfBirth"),
-        _proto_time(F.col("time_at_last_encounter")).alias("timeAtLastEncounter"),
-        vital.alias("vitalStatus"),
-        F.when(code != 0, sex_name(code)).alias("sex"),
-        _proto_term(F.lit("NCBITaxon:9606"), F.lit("human")).alias("taxonomy"),
-    )
-
-
-def proto_metadata(created: _dt.datetime, created_by: str, resources=DEFAULT_RESOURCES) -> Column:
-    if created.tzinfo is None:
-        created = created.replace(tzinfo=_dt.timezone.utc)
-    res = [F.struct(*[_ne(F.lit(r[f]).cast("string")).alias(camel_case(f)) for f in RESOURCE_FIELDS]) for r in resources]
-    return F.struct(
-        F.timestamp_seconds(F.lit(int(created.timestamp()))).alias("created"),
-        _ne(F.lit(created_by)).alias("createdBy"),
-        (F.array(*res) if res else F.lit(None).cast("array<string>")).alias("resources"),
-        F.lit(SCHEMA_VERSION).alias("phenopacketSchemaVersion"),
-    )
+    Each table has ``person_id`` and a list of entries under the section's name, for a person once at most.
+    """
+    sections = sections or {}
+    unknown = set(sections) - set(OPTIONAL_SECTIONS)
+    if unknown:
+        raise ValueError(f"unknown packet sections {sorted(unknown)}")
+    for name in OPTIONAL_SECTIONS:
+        if name in sections:
+            persons = persons.join(sections[name].select("person_id", name), "person_id", "left")
+    return persons
 
 
-def person_facts(person: DataFrame, visits: DataFrame, death: DataFrame, concept: DataFrame) -> DataFrame:
-    """Per person: birth, gender, latest visit and the kept death fact (one row per person)."""
-    return (
-        person.select("person_id", "birth_datetime", "gender_concept_id")
-        .join(latest_visits(visits), "person_id", "left")
-        .join(first_facts(person, death, concept), "person_id", "left")
-    )
+def _rendered(frame: DataFrame, *fields: Column) -> Column:
+    """``fields`` of ``frame`` as one JSON object."""
+    message = F.struct(*fields)
+    return document_json(message, frame.select(message.alias("m")).schema["m"].dataType)
 
 
 def document_table(
@@ -257,19 +198,22 @@ def document_table(
     created: _dt.datetime,
     created_by: str = DEFAULT_CREATOR,
     resources=DEFAULT_RESOURCES,
+    sections: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per person: summary columns and the rendered document.
 
     Measurements are classified once; a single two-level pass yields each person's ordered
-    entry text and their kept and rejected counts.
+    entry text and their kept and rejected counts. ``sections`` are as in :func:`attach_sections`;
+    a person without entries has no such section.
     """
     classified, hot = classified_parts(measurement, concept)
     is_kept = F.col("reason").isNull()
+    entry_type = classified.select(packet_entry().alias("e")).schema["e"].dataType
     per_person = ordered_text(
         classified,
-        F.when(is_kept, proto_entry()),
+        F.when(is_kept, packet_entry()),
         "_entries",
-        render=document_json,
+        render=lambda entry: document_json(entry, entry_type),
         counts={
             "n_measurements": F.when(is_kept, 1).otherwise(0),
             "_n_rejected_measurements": F.when(is_kept, 0).otherwise(1),
@@ -277,19 +221,20 @@ def document_table(
         hot_rows=hot,
     )
     facts = person_facts(person, visits, death, concept)
-    joined = facts.join(per_person, "person_id", "left")
-    head = document_json(F.struct(person_id_text(F.col("person_id")).alias("id"), proto_subject().alias("subject")))
-    meta = document_json(proto_metadata(created, created_by, resources))
+    joined = attach_sections(facts.join(per_person, "person_id", "left"), sections)
+    supplied = [F.col(name) for name in OPTIONAL_SECTIONS if name in (sections or {})]
+    subject = F.struct(*subject_columns()).alias("subject")
+    head = _rendered(joined, person_id_text(F.col("person_id")).alias("id"), subject)
+    tail = _rendered(joined, *supplied, metadata_column(created, created_by, resources).alias("meta_data"))
     body = F.concat(
         F.expr("substring(_head, 1, length(_head) - 1)"),
         F.coalesce(F.concat(F.lit(',"measurements":['), F.col("_entries"), F.lit("]")), F.lit("")),
-        F.lit(',"metaData":'),
-        meta,
-        F.lit("}"),
+        F.lit(","),
+        F.expr("substring(_tail, 2)"),
     )
     unlabelled = (F.col("cause_of_death_id").isNotNull() & F.col("cause_of_death_label").isNull()).cast("int")
     code = sex_code(F.col("gender_concept_id"))
-    return joined.withColumn("_head", head).select(
+    return joined.withColumns({"_head": head, "_tail": tail}).select(
         "person_id",
         person_id_text(F.col("person_id")).alias("id"),
         F.when(code != 0, sex_name(code)).alias("sex"),
@@ -310,24 +255,16 @@ def phenopackets(
     created: _dt.datetime,
     created_by: str = DEFAULT_CREATOR,
     sections: dict[str, DataFrame] | None = None,
+    resources=DEFAULT_RESOURCES,
 ) -> DataFrame:
     """The whole conversion as a table: ``person_id`` and one nested ``packet`` struct."""
     classified, hot = classified_parts(measurement, concept)
     lists = ordered_lists(classified, F.when(F.col("reason").isNull(), packet_entry()), "measurements", hot_rows=hot)
-    subj = subjects(person, visits, death, concept)
-    subject_struct = F.struct(
-        F.col("subject_id").alias("id"),
-        "alternate_ids",
-        "date_of_birth",
-        "time_at_last_encounter",
-        "vital_status",
-        "sex",
-        "taxonomy",
-    )
+    facts = person_facts(person, visits, death, concept)
     return packet_assembly(
-        subj.select("person_id", subject_struct.alias("subject")),
+        facts.select("person_id", F.struct(*subject_columns()).alias("subject")),
         lists,
-        metadata_column(created, created_by),
+        metadata_column(created, created_by, resources),
         sections,
     )
 
@@ -349,13 +286,8 @@ def packet_assembly(
     most one row per person. Each is left-joined on ``person_id``.
     """
     sections = sections or {}
-    unknown = set(sections) - set(OPTIONAL_SECTIONS)
-    if unknown:
-        raise ValueError(f"unknown packet sections {sorted(unknown)}")
-    out = subjects_df.join(measurement_lists, "person_id", "left")
-    for name in OPTIONAL_SECTIONS:
-        if name in sections:
-            out = out.join(sections[name].select("person_id", name), "person_id", "left")
+    out = attach_sections(subjects_df.join(measurement_lists, "person_id", "left"), sections)
+
     def section(name: str) -> Column:
         # An absent section is a typed NULL, so the packet table can be written as Parquet.
         return F.col(name) if name in sections else F.lit(None).cast(ABSENT_SECTION_TYPE).alias(name)

@@ -166,7 +166,7 @@ classified AS (
   LEFT JOIN terms v ON v.concept_id = m.value_as_concept_id)
 """
 
-_FIRST_FACTS_CTE = """
+FIRST_FACTS_CTE = """
 known_deaths AS (SELECT d.* FROM death d WHERE d.person_id IN (SELECT person_id FROM person)),
 distinct_deaths AS (
   SELECT DISTINCT d.person_id, d.death_datetime AS time_of_death,
@@ -181,7 +181,7 @@ first_facts AS (
     FROM distinct_deaths) WHERE rn = 1)
 """
 
-REJECTED_ROWS_SQL = "WITH " + CLASSIFIED_CTE + "," + _FIRST_FACTS_CTE + """
+REJECTED_ROWS_SQL = "WITH " + CLASSIFIED_CTE + "," + FIRST_FACTS_CTE + """
 SELECT person_id, 'measurement' AS source_table, measurement_id, reason FROM classified WHERE reason IS NOT NULL
 UNION ALL
 SELECT person_id, 'death', CAST(NULL AS BIGINT), 'unlabelled_cause' FROM first_facts

@@ -24,7 +24,7 @@ from phenoweave.operators.persons import (
     sex_name,
     vital_status_name,
 )
-from phenoweave.operators.rejects import classify, kept
+from phenoweave.operators.rejects import CLASSIFIED_CTE, FIRST_FACTS_CTE, classify, kept
 from phenoweave.operators.vocabulary import attach_term, terms_for
 
 # The one ontology resource every document lists, and the schema version it follows.
@@ -158,23 +158,32 @@ def vital_status_struct(person: DataFrame, death: DataFrame, concept: DataFrame)
     )
 
 
-def subjects(person: DataFrame, visits: DataFrame, death: DataFrame, concept: DataFrame) -> DataFrame:
-    """Each person's subject section: id, birth, last encounter, vital status, sex, taxonomy."""
-    joined = (
+def person_facts(person: DataFrame, visits: DataFrame, death: DataFrame, concept: DataFrame) -> DataFrame:
+    """Per person: birth, gender, latest visit and the kept death fact (one row per person)."""
+    return (
         person.select("person_id", "birth_datetime", "gender_concept_id")
         .join(latest_visits(visits), "person_id", "left")
         .join(first_facts(person, death, concept), "person_id", "left")
     )
-    return joined.select(
-        "person_id",
-        person_id_text(F.col("person_id")).alias("subject_id"),
+
+
+def subject_columns() -> list[Column]:
+    """The fields of the subject section, from the columns of :func:`person_facts`."""
+    return [
+        person_id_text(F.col("person_id")).alias("id"),
         F.lit(None).cast(ArrayType(StringType())).alias("alternate_ids"),
         whole_second(F.col("birth_datetime")).alias("date_of_birth"),
         time_element(F.col("time_at_last_encounter")).alias("time_at_last_encounter"),
         vital_status_column().alias("vital_status"),
         sex_name(sex_code(F.col("gender_concept_id"))).alias("sex"),
         taxonomy().alias("taxonomy"),
-    )
+    ]
+
+
+def subjects(person: DataFrame, visits: DataFrame, death: DataFrame, concept: DataFrame) -> DataFrame:
+    """Each person's subject section: id, birth, last encounter, vital status, sex, taxonomy."""
+    facts = person_facts(person, visits, death, concept)
+    return facts.select("person_id", *subject_columns()).withColumnRenamed("id", "subject_id")
 
 
 def default_created() -> _dt.datetime:
@@ -214,3 +223,62 @@ LEFT JOIN terms a ON a.concept_id = m.measurement_concept_id
 LEFT JOIN terms u ON u.concept_id = m.unit_concept_id
 LEFT JOIN terms v ON v.concept_id = m.value_as_concept_id
 """
+
+_RANGE = """CASE WHEN range_low IS NOT NULL OR range_high IS NOT NULL
+  THEN {'unit': {'id': unit_id, 'label': unit_label}, 'low': range_low, 'high': range_high} END"""
+_QUANTITY = "{'unit': {'id': unit_id, 'label': unit_label}, 'value': value, 'reference_range': " + _RANGE + "}"
+_CODED = "{'id': value_id, 'label': value_source_value}"
+
+
+def _time(column: str) -> str:
+    """A time element in DuckDB: whole seconds toward zero, or NULL."""
+    return (
+        f"CASE WHEN {column} IS NOT NULL THEN {{'timestamp': "
+        f"make_timestamp((epoch_us(CAST({column} AS TIMESTAMP)) // 1000000) * 1000000)}} END"
+    )
+
+
+QUANTITY_VALUES_SQL = f"""
+WITH {CLASSIFIED_CTE} SELECT measurement_id, {_QUANTITY} AS quantity FROM classified WHERE reason IS NULL AND value_as_number IS NOT NULL
+"""
+
+REFERENCE_RANGES_SQL = f"""
+WITH {CLASSIFIED_CTE} SELECT measurement_id, {_RANGE} AS reference_range FROM classified WHERE reason IS NULL AND value_as_number IS NOT NULL
+"""
+
+CODED_VALUES_SQL = f"""
+WITH {CLASSIFIED_CTE} SELECT measurement_id, {_CODED} AS ontology_class FROM classified WHERE reason IS NULL AND value_as_number IS NULL
+"""
+
+MEASUREMENT_STRUCTS_SQL = f"""
+WITH {CLASSIFIED_CTE}
+SELECT measurement_id, person_id, {{'id': assay_id, 'label': assay_label}} AS assay,
+       CASE WHEN value_as_number IS NOT NULL THEN {_QUANTITY} END AS quantity,
+       CASE WHEN value_as_number IS NULL THEN {_CODED} END AS ontology_class,
+       {_time("measurement_datetime")} AS time_observed
+FROM classified WHERE reason IS NULL
+"""
+
+TIME_ELEMENTS_SQL = f"SELECT measurement_id, {_time('measurement_datetime')} AS time_observed FROM measurement"
+
+_VITAL_STATUS = f"""CASE WHEN f.person_id IS NOT NULL THEN {{
+  'status': 'DECEASED', 'time_of_death': {_time("time_of_death")},
+  'cause_of_death': CASE WHEN cause_of_death_id IS NOT NULL AND cause_of_death_label IS NOT NULL
+                         THEN {{'id': cause_of_death_id, 'label': cause_of_death_label}} END}} END"""
+
+VITAL_STATUS_STRUCT_SQL = f"""
+WITH {FIRST_FACTS_CTE}
+SELECT p.person_id, {_VITAL_STATUS} AS vital_status FROM person p LEFT JOIN first_facts f USING (person_id)
+"""
+
+SUBJECTS_SQL = f"""
+WITH {FIRST_FACTS_CTE},
+latest AS (SELECT person_id, max(visit_start_date) AS day FROM visit_occurrence GROUP BY 1)
+SELECT p.person_id, CAST(p.person_id AS VARCHAR) AS subject_id, CAST(NULL AS VARCHAR[]) AS alternate_ids,
+       make_timestamp((epoch_us(birth_datetime) // 1000000) * 1000000) AS date_of_birth,
+       {_time("day")} AS time_at_last_encounter, {_VITAL_STATUS} AS vital_status,
+       CASE WHEN gender_concept_id IS NULL THEN 'UNKNOWN_SEX' WHEN gender_concept_id = 8532 THEN 'FEMALE'
+            WHEN gender_concept_id = 8507 THEN 'MALE' ELSE 'OTHER_SEX' END AS sex,
+       {{'id': 'NCBITaxon:9606', 'label': 'human'}} AS taxonomy
+FROM person p LEFT JOIN first_facts f USING (person_id) LEFT JOIN latest USING (person_id)
+"""

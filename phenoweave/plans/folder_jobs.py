@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from phenoweave.functions.json import sparse_record
 from phenoweave.functions.numbers import parse_number
 from phenoweave.functions.times import epoch_seconds, iso_text, whole_second
-from phenoweave.operators import deaths, measurements, ordering, packets, persons, rejects, sections, vocabulary
-from phenoweave.plans import export, profiles, quality
+from phenoweave.operators import conditions, deaths, measurements, ordering, packets, persons, rejects, sections, vocabulary
+from phenoweave.plans import export, profiles, quality, results, survival
+from phenoweave.plans.documents import DOCUMENT_SCHEMA
 from phenoweave.session import checkpoint_root
 from phenoweave.sources.cdm import CdmTables, load_cdm, scan_report
 
@@ -359,6 +360,36 @@ def export_phenopackets(spark: SparkSession, folder: str, created: _dt.datetime
     return export.export_phenopackets(spark, t, out, created or run_started(spark), created_by)
 
 
+SNOMED = {
+    "id": "snomed",
+    "name": "SNOMED Clinical Terms",
+    "url": "http://snomed.info/sct",
+    "version": None,
+    "namespace_prefix": "SNOMED",
+    "iri_prefix": "http://snomed.info/id/",
+}
+
+
+def export_phenopackets_with_sections(
+    spark: SparkSession, folder: str, created: _dt.datetime | None = None, created_by: str = sections.DEFAULT_CREATOR
+) -> DataFrame:
+    """person_id, disease_ids, resource_ids, document: documents that list diseases and the ontology these come from."""
+    t = _tables(spark, folder)
+    diseases = conditions.disease_lists(conditions.disease_sections(t.person, t.condition_occurrence, t.concept))
+    out = output_folder(spark, "export_phenopackets_with_sections")
+    resources = (*sections.DEFAULT_RESOURCES, SNOMED)
+    written = export.export_phenopackets(
+        spark, t, out, created or run_started(spark), created_by, resources, {"diseases": diseases}
+    )
+    d, none = F.from_json("document", DOCUMENT_SCHEMA), F.array().cast("array<string>")
+    return written.select(
+        "person_id",
+        F.coalesce(F.transform(d["diseases"], lambda disease: disease["term"]["id"]), none).alias("disease_ids"),
+        F.coalesce(F.transform(d["metaData"]["resources"], lambda resource: resource["id"]), none).alias("resource_ids"),
+        "document",
+    )
+
+
 def export_cohort_phenopackets(
     spark: SparkSession,
     folder: str,
@@ -393,6 +424,34 @@ def packet_json_sink(spark: SparkSession, folder: str, created: _dt.datetime | N
     return export.packet_json_sink(spark, export.documents(t, created or run_started(spark)), out)
 
 
+# ----------------------------------------------------------------------------------------
+# Conditions, results and survival
+
+
+def disease_sections(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return conditions.disease_sections(t.person, t.condition_occurrence, t.concept)
+
+
+def condition_eras(spark: SparkSession, folder: str) -> DataFrame:
+    return conditions.condition_eras(_tables(spark, folder).condition_occurrence)
+
+
+def latest_results(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return results.latest_results(t.measurement, t.concept)
+
+
+def assign_missing_visits(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return results.assign_missing_visits(t.measurement, t.visit_occurrence)
+
+
+def survival_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return survival.survival_by_sex(t.person, t.visit_occurrence, t.death)
+
+
 # ----------------------------------------------------------------------------------------
 # Data quality
 
