@@ -146,6 +146,14 @@ def links(distinct_bits: DataFrame, radius: int = 2, most: int = 4096) -> DataFr
     return shards.repartition("run", "value").sortWithinPartitions("run", "value").mapInArrow(search, "a long, b long")
 
 
+def _groups(rows: DataFrame, radius: int) -> DataFrame:
+    """``bits``, ``root`` (the same for all fingerprints of a group) and ``first_id``, the smallest ``doc_id`` with these bits."""
+    distinct = rows.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    roots = components(links(distinct.select("bits"), radius))
+    found = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+    return found.select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hexadecimal) and ``component_id`` of every row of ``documents``.
 
@@ -155,25 +163,28 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     ``doc_id`` link documents but never name a component. Other columns are not read.
     """
     rows = fingerprints(documents, shingle_words).checkpoint()
-    distinct = rows.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = components(links(distinct.select("bits"), radius))
-    grouped = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
-    )
+    grouped = _groups(rows, radius)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = grouped.join(smallest, "root").select("bits", "component_id")
     return rows.join(found, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``documents`` with the smallest ``doc_id`` of their group of near duplicates.
+    """One row of ``documents`` for each group of near duplicates: one with its smallest ``doc_id``.
 
-    Of rows that repeat both id and text one stays. Rows without an id cannot be named and stay.
+    If that id stands on several texts of the group, one of these stays; an id's texts in other groups are
+    judged there. Rows without an id cannot be named and stay.
     """
-    found = near_duplicates(documents, shingle_words, radius).checkpoint()
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_anti").select(documents.columns)
-    again = kept.join(repeated, "doc_id", "left_semi").select(documents.columns)
-    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    told_apart = F.struct("doc_id", text_hash.alias("text_hash"))
+    rows = fingerprints(documents.select(told_apart.alias("doc_id"), "text"), shingle_words).checkpoint()
+    rows = rows.where("doc_id.doc_id is not null")
+    grouped = _groups(rows, radius)
+    chosen = grouped.groupBy("root").agg(F.min("first_id").alias("chosen")).select("chosen.*")
+    keyed = documents.select(F.struct("*").alias("row"), "doc_id", text_hash.alias("text_hash"))
+    kept = keyed.where("doc_id is not null").join(chosen, ["doc_id", "text_hash"], "left_semi")
+    copies = rows.groupBy("doc_id").count().where("count > 1").select("doc_id.*")
+    once = kept.join(copies, ["doc_id", "text_hash"], "left_anti")
+    again = kept.join(copies, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    parts = [part.select("row.*") for part in (once, again, keyed.where("doc_id is null"))]
+    return parts[0].union(parts[1]).union(parts[2])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +64,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
-    """``host`` and ``rank`` after ``rounds`` steps of a walk that restarts at ``seeds``.
+def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """``host`` and ``rank`` in a walk that restarts at ``seeds``, until less than ``tolerance`` of all rank is on its way.
+
+    Each round passes on only what arrived in the one before, so it reaches a link further and its
+    work shrinks with what is left.
 
     ``edges`` has ``source``, ``target`` and ``n``; ``seeds`` has ``host`` and ``weight``, which sum
     to 1. Only hosts that the walk reaches have a row. What reaches a host without links is lost.
@@ -72,16 +76,20 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
     out = edges.groupBy("source").agg(F.sum("n").alias("total"))
     shares = edges.join(out, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share")).checkpoint()
     restart = seeds.select("host", (F.col("weight") * (1 - damping)).alias("rank"))
-    ranks = restart
+    arrived, parts = restart, [restart]
     if shares.isEmpty():
-        return ranks
-    for step in range(rounds):
-        passed = shares.join(ranks, F.col("source") == F.col("host"))
+        return restart
+    add = lambda: reduce(DataFrame.union, parts).groupBy("host").agg(F.sum("rank").alias("rank"))
+    left = 1.0
+    while left >= tolerance:
+        passed = shares.join(arrived, F.col("source") == F.col("host"))
         passed = passed.select(F.col("target").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank"))
-        ranks = restart.union(passed).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % 3 == 2:
-            ranks = ranks.checkpoint()
-    return ranks
+        arrived = passed.groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+        left = arrived.agg(F.sum("rank")).first()[0] or 0.0
+        parts.append(arrived)
+        if len(parts) == 16:
+            parts = [add().checkpoint()]
+    return add()
 
 
 def host_verdicts(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0) -> DataFrame:
@@ -102,8 +110,8 @@ def host_verdicts(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.
 def judged_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 1.0) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every page.
 
-    The longest fitting rule decides, else the host's ranks; a host that neither rank reaches is
-    allowed. A null url, or one without ``://``, has an empty host and path and is allowed unless a
+    The longest fitting rule decides, else the host's ranks; equal ranks allow, and so does a host that
+    neither rank reaches. A null url, or one without ``://``, has an empty host and path and is allowed unless a
     rule fits. A null ``page_id`` is passed on, repeated rows each get a row, a null ``html`` has no
     links, and other columns are not read.
     """

@@ -81,3 +81,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     star = spark.range(1001, 2000).select(F.lit(1000).cast("long").alias("a"), F.col("id").alias("b"))
     rows = components.components(path.union(star)).collect()
     assert {r.node: r.root for r in rows} == {**{i: 0 for i in range(1, 301)}, **{i: 1000 for i in range(1001, 2000)}}
+
+
+def test_an_id_on_two_texts_is_judged_text_by_text(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(3, a), (5, a), (5, b), (5, b), (7, c), (7, c + " "), (None, a), (8, None), (9, "")]
+    frame = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, text_hash int")
+    kept = simhash.one_per_group(frame)
+    assert kept.columns == frame.columns
+    found = [(row.doc_id, (row.text or "").strip()) for row in kept.collect()]
+    assert sorted(found, key=str) == sorted([(3, a), (5, b), (7, c), (None, a), (8, "")], key=str)

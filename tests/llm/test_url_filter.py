@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from phenoweave.llm import url_filter
 
 
@@ -41,3 +43,40 @@ def test_rules_and_ranks_decide(spark):
     }
     assert url_filter.judged_pages(frame).count() == len(pages)
     assert url_filter.judged_pages(frame.where("false")).count() == 0
+
+
+def plain_rank(edges: dict[tuple[str, str], int], seeds: dict[str, float]) -> dict[str, float]:
+    """The same walk by repeated multiplication, far beyond the tolerance."""
+    out = {}
+    for (source, _), n in edges.items():
+        out[source] = out.get(source, 0) + n
+    ranks = {}
+    for _ in range(300):
+        new = {host: 0.15 * weight for host, weight in seeds.items()}
+        for (source, target), n in edges.items():
+            if source in ranks:
+                new[target] = new.get(target, 0) + 0.85 * n / out[source] * ranks[source]
+        ranks = new
+    return ranks
+
+
+def test_rank_equals_plain_multiplication(spark):
+    rnd = random.Random(3)
+    edges = {(f"h{rnd.randrange(30)}", f"h{rnd.randrange(40)}"): rnd.randint(1, 4) for _ in range(90)}
+    edges |= {(f"c{i}", f"c{i + 1}"): 1 for i in range(30)} | {("h1", "c0"): 2}
+    seeds = {"h1": 0.5, "h2": 0.25, "alone": 0.25}
+    frame = spark.createDataFrame([(*pair, n) for pair, n in edges.items()], "source string, target string, n long")
+    found = url_filter.personalised_rank(frame, spark.createDataFrame(list(seeds.items()), "host string, weight double"))
+    expected = plain_rank(edges, seeds)
+    ranks = {row.host: row["rank"] for row in found.collect()}
+    assert sum(abs(ranks.get(host, 0) - rank) for host, rank in expected.items()) < 1e-5
+    assert ranks["c30"] > 0
+
+
+def test_distrust_reaches_far_along_a_chain(spark):
+    """Each host links to the next and the last one is blocked by a rule."""
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(30)]
+    pages.append((30, "http://h29.net/bad", '<a href="http://shop.com/">x</a>'))
+    pages.append((31, "http://shop.com/de/", ""))
+    found = url_filter.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.verdict for row in found} == {"block"}
