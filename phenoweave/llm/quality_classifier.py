@@ -125,19 +125,21 @@ def margins(weights: np.ndarray, examples: Examples) -> np.ndarray:
     return np.diff(sums[np.concatenate([[0], examples.ends])]) + weights[-1]
 
 
-def fitted_sigmoid(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def fitted_sigmoid(margin: np.ndarray, labels: np.ndarray, hold: float = 0.0) -> tuple[float, float]:
     """Slope and shift that make the logistic function of margins the probability of label 1.
 
     Targets are drawn in from 0 and 1 by the usual correction for few examples, and Newton's method fits.
+    ``hold`` draws slope and shift to 1 and 0, which is right if margins are log-odds already.
     """
     good, bad = labels.sum(), len(labels) - labels.sum()
     target = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs, found = np.column_stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
-    loss = lambda f: np.logaddexp(0, inputs @ f).sum() - target @ (inputs @ f)
+    inputs, start = np.column_stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
+    found = start
+    loss = lambda f: np.logaddexp(0, inputs @ f).sum() - target @ (inputs @ f) + hold / 2 * ((f - start) ** 2).sum()
     for _ in range(50):
         chance = 1 / (1 + np.exp(-inputs @ found))
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curve, inputs.T @ (chance - target))
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + max(hold, 1e-9) * np.eye(2)
+        step = np.linalg.solve(curve, inputs.T @ (chance - target) + hold * (found - start))
         while np.abs(step).max() > 1e-9 and loss(found - step) > loss(found):
             step /= 2
         found = found - step

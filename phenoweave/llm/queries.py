@@ -85,7 +85,7 @@ def _held_out() -> Column:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the documents never teaches the scores."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    examples = toxicity.labelled_sample(documents, labels.where(~_held_out()), most=20_000)
+    examples = labelled_sample(documents, labels.where(~_held_out()), "toxic", most=5_000)
     scores = toxicity.toxicity(documents, examples, threshold=0.7)
     return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "evidence")
 

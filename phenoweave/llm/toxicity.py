@@ -1,178 +1,196 @@
 """Toxicity of texts, judged by the labelled examples most like them.
 
 Texts are compared by the cosine of their TF-IDF vectors over all words of the examples, in which
-words weigh more the better they tell toxic examples from others. An inverted index finds the nearest examples exactly: examples are cut into blocks,
-and the highest weight of each word in a block bounds what any example there can score, so blocks
-that cannot matter are never opened. Neighbours vote by similarity.
+words weigh more the better they tell toxic examples from others. An inverted index finds the nearest
+examples exactly: it lists for each word the blocks of examples that hold it and its highest weight there. These
+weights bound what any example of a block can score, and blocks that cannot matter are never
+opened. Neighbours vote by similarity, and how well such votes foretell the examples' own labels turns
+them into probabilities.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK = 1 << 15
-_TO_SPACE = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
-
+from phenoweave.llm.quality_classifier import fitted_sigmoid
 
-def words_of(text: str) -> list[bytes]:
-    """Lower-cased runs of letters and digits; characters beyond ASCII count as letters."""
-    return text.lower().encode().translate(_TO_SPACE).split()
+BLOCK = 64
+_TO_SPACE = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 
 
-class Postings(Mapping):
-    """Places and weights of the examples with a word, by block; cut from common arrays when asked for."""
+def counted_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the lower-cased runs of letters and digits; characters beyond ASCII count as letters."""
+    words = text.lower().encode().translate(_TO_SPACE).split()
+    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), return_counts=True)
 
-    def __init__(self, columns: dict[bytes, int], ends: np.ndarray, rows: np.ndarray, weights: np.ndarray):
-        self.columns, self.ends, self.rows, self.weights = columns, ends, rows, weights
 
-    def __getitem__(self, word: bytes) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        column = self.columns[word]
-        start, end = self.ends[column - 1] if column else 0, self.ends[column]
-        rows, weights, blocks = self.rows[start:end], self.weights[start:end], {}
-        at = 0
-        while at < len(rows):
-            block = int(rows[at]) // BLOCK
-            stop = len(rows) if rows[-1] < (block + 1) * BLOCK else int(np.searchsorted(rows, (block + 1) * BLOCK))
-            blocks[block] = rows[at:stop] - block * BLOCK, weights[at:stop]
-            at = stop
-        return blocks
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start to its end, one after the other, and how many there are of each."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
-    def __iter__(self) -> Iterator[bytes]:
-        return iter(self.columns)
 
-    def __len__(self) -> int:
-        return len(self.columns)
+@dataclass
+class ExampleIndex:
+    """Labelled examples for exact search by cosine, as plain arrays."""
+
+    words: np.ndarray  # sorted hashes
+    word_weights: np.ndarray
+    ids: np.ndarray
+    labels: np.ndarray
+    list_starts: np.ndarray  # of each word, and after the last, in the three arrays below
+    blocks: np.ndarray
+    highest: np.ndarray
+    starts: np.ndarray  # of each block's examples, and after the last, in the two arrays below
+    rows: np.ndarray
+    weights: np.ndarray
+    sigmoid: np.ndarray  # slope and shift, and the score of a text without known words
+
+    def __post_init__(self) -> None:
+        self.opened = 0  # blocks so far
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and weights of the words that examples hold too, to length 1."""
+        columns = np.searchsorted(self.words, words)
+        known = columns < len(self.words)
+        known[known] = self.words[columns[known]] == words[known]
+        columns, weights = columns[known], (1 + np.log(counts[known])) * self.word_weights[columns[known]]
+        return columns, (weights / max(np.sqrt(weights @ weights), 1e-30)).astype(np.float32)
+
+    def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples, the nearest first and equals by place; ``but`` is left out."""
+        lists, sizes = _ranges(self.list_starts[columns], self.list_starts[columns + 1])
+        blocks, weights = self.blocks[lists], np.repeat(weights, sizes)
+        bounds = np.bincount(blocks, self.highest[lists] * weights, -(-len(self.labels) // BLOCK))
+
+        def opened(chosen: np.ndarray) -> np.ndarray:
+            """Cosines of the examples in the chosen blocks."""
+            self.opened += int(chosen.sum())
+            inside = chosen[blocks]
+            places, sizes = _ranges(self.starts[lists[inside]], self.starts[lists[inside] + 1])
+            return np.bincount(self.rows[places], self.weights[places] * np.repeat(weights[inside], sizes), len(self.labels))
+
+        likely = np.zeros(len(bounds), bool)
+        likely[np.argsort(-bounds, kind="stable")[: 1 + k // 16]] = True
+        cosines = opened(likely)
+        if but >= 0:
+            cosines[but] = 0
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        if (others := ~likely & (bounds > 0) & (bounds >= least - 1e-5)).any():
+            cosines += opened(others)
+            if but >= 0:
+                cosines[but] = 0
+        rows = np.flatnonzero(cosines)
+        if len(rows) > k:
+            rows = rows[cosines[rows] >= np.partition(cosines[rows], -k)[-k]]
+        rows = rows[np.lexsort((rows, -cosines[rows]))[:k]]
+        return rows, cosines[rows]
+
+    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Log-odds of toxic votes, weighted by similarity and drawn to the rate of toxic examples by one vote."""
+        toxic, rate = cosines @ self.labels[rows], np.clip(self.labels.mean(), 1e-3, 1 - 1e-3)
+        return float(np.log((toxic + rate) / (cosines.sum() - toxic + 1 - rate)))
+
+    def judge(self, text: str, k: int) -> tuple[float, list[int]]:
+        """The score of ``text`` and the ids of its three nearest examples."""
+        columns, weights = self.vector(*counted_words(text))
+        if not len(columns):
+            return float(self.sigmoid[2]), []
+        rows, cosines = self.nearest(columns, weights, k)
+        return float(_logistic(self.sigmoid[0] * self.vote(rows, cosines) + self.sigmoid[1])), self.ids[rows[:3]].tolist()
+
+
+def _logistic(value: float) -> float:
+    return 1 / (1 + np.exp(-np.clip(value, -700, 700)))
+
+
+def telling(found_in: np.ndarray, toxic_in: np.ndarray, n: int, rate: float) -> np.ndarray:
+    """Weight of words by their chi-square against the label; at least 1, so that every word counts."""
+    if not 0 < rate < 1:
+        return np.ones(len(found_in))
+    expected = found_in * rate
+    return 1 + np.sqrt((toxic_in - expected) ** 2 / (expected * (1 - rate)) * n / np.maximum(n - found_in, 1))
+
+
+def built_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int) -> ExampleIndex:
+    """The index of ``examples``: id, label, word hashes and their counts. Those without words set rates only."""
+    rate = sum(e[1] for e in examples) / max(1, len(examples))
+    blank = [e[1] for e in examples if not len(e[2])]
+    named = [e for e in examples if len(e[2])]
+    words, columns, found_in = np.unique(
+        np.concatenate([np.zeros(0, np.uint64), *(e[2] for e in named)]), return_inverse=True, return_counts=True
+    )
+    sizes, labels = np.array([len(e[2]) for e in named], np.int64), np.array([e[1] for e in named], np.float32)
+    # Examples of one label and with the same commonest words, so mostly of one language, share blocks.
+    commonest = [c[np.lexsort((c, -found_in[c]))[:3]].tolist() for c in np.split(columns, np.cumsum(sizes)[:-1])] if named else []
+    order = np.array(sorted(range(len(named)), key=lambda i: (labels[i], commonest[i], named[i][0])), np.int64)
+    starts = (np.cumsum(sizes) - sizes)[order]
+    places, sizes = _ranges(starts, starts + sizes[order])
+    columns, labels = columns[places], labels[order]
+    counts = np.concatenate([np.zeros(0), *(e[3] for e in named)])[places]
+    row = np.repeat(np.arange(len(order)), sizes)
+    toxic_in = np.bincount(columns, labels[row], len(words))
+    word_weights = np.log(1 + len(examples) / found_in) * telling(found_in, toxic_in, len(examples), rate)
+    weights = (1 + np.log(counts)) * word_weights[columns]
+    weights = (weights / np.sqrt(np.bincount(row, weights**2, len(order)))[row]).astype(np.float32)
+    by_word = np.lexsort((row, columns))
+    held = columns[by_word] * (len(order) // BLOCK + 1) + row[by_word] // BLOCK
+    first = np.flatnonzero(np.append(True, held[1:] != held[:-1])[: len(held)])
+    index = ExampleIndex(
+        words, word_weights, np.array([named[i][0] for i in order], np.int64), labels,
+        np.searchsorted(columns[by_word][first], np.arange(len(words) + 1)), (row[by_word] // BLOCK)[first],
+        np.maximum.reduceat(weights[by_word], first) if len(first) else weights,
+        np.append(first, len(row)), row[by_word], weights[by_word], np.zeros(3),
+    )
+    index.sigmoid[2] = (sum(blank) + rate) / (len(blank) + 1)
+    if len(set(labels.tolist())) == 2:
+        ends = np.cumsum(sizes).tolist()
+        own = [(columns[s:e], weights[s:e]) for s, e in zip([0, *ends], ends)]
+        votes = np.array([index.vote(*index.nearest(*example, k, but=i)) for i, example in enumerate(own)])
+        index.sigmoid[:2] = fitted_sigmoid(votes, labels, hold=0.1)
+    else:
+        index.sigmoid[:2] = 0, np.log((rate * len(examples) + 0.01) / ((1 - rate) * len(examples) + 1))
+    return index
 
 
-class ExampleIndex:
-    """Labelled examples by word, for exact search by cosine."""
-
-    def __init__(self, examples: list[tuple[int, int, dict[bytes, int]]], k: int = 25):
-        """``examples`` are id, label and word counts; those without words only set the base rate."""
-        self.k = k
-        blank = [label for _, label, counts in examples if not counts]
-        rate = sum(label for _, label, _ in examples) / max(1, len(examples))
-        self.rate, self.blank_rate = rate, (sum(blank) + rate) / (len(blank) + 1)
-        named = sorted((e for e in examples if e[2]), key=lambda e: (sorted(e[2]), e[0]))
-        self.ids, self.labels = [e[0] for e in named], np.array([e[1] for e in named], float)
-        columns: dict[bytes, int] = {}
-        column = np.fromiter((columns.setdefault(word, len(columns)) for e in named for word in e[2]), np.int32)
-        count = np.fromiter((n for e in named for n in e[2].values()), float)
-        row = np.repeat(np.arange(len(named)), [len(e[2]) for e in named])
-        found_in = np.bincount(column, minlength=len(columns))
-        toxic_in = np.bincount(column, self.labels[row], minlength=len(columns))
-        weight = np.log(1 + len(examples) / found_in) * self._telling(found_in, toxic_in, len(examples), rate)
-        self.idf = dict(zip(columns, weight.tolist()))
-        weights = (1 + np.log(count)) * weight[column]
-        weights /= np.sqrt(np.bincount(row, weights**2, minlength=len(named)))[row]
-        order = np.argsort(column, kind="stable")
-        row, weights, ends = row[order], weights[order], np.cumsum(found_in)
-        self.postings = Postings(columns, ends, row.astype(np.int32), weights)
-        self.n_blocks = -(-len(named) // BLOCK)
-        self.score = lru_cache(maxsize=100_000)(self._score)
-
-    @staticmethod
-    def _telling(found_in: np.ndarray, toxic_in: np.ndarray, n: int, rate: float) -> np.ndarray:
-        """Weight of words by their chi-square against the label; at least 1, so that every word counts."""
-        if not 0 < rate < 1:
-            return np.ones(len(found_in))
-        expected = found_in * rate
-        chi2 = (toxic_in - expected) ** 2 / (expected * (1 - rate)) * n / np.maximum(n - found_in, 1)
-        return 1 + np.sqrt(chi2)
-
-    def vector(self, counts: dict[bytes, int]) -> dict[bytes, float]:
-        weights = {word: (1 + math.log(n)) * self.idf[word] for word, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in weights.values()))
-        return {word: weight / length for word, weight in weights.items()}
-
-    def nearest(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest examples, the nearest first."""
-        query = self.vector(counts)
-        postings = {word: self.postings[word] for word in query}
-        bounds = np.zeros(self.n_blocks)
-        for word, weight in query.items():
-            for block, (_, weights) in postings[word].items():
-                bounds[block] += weight * weights.max()
-        rows, cosines = np.array([], int), np.array([])
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(rows) == self.k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            found = [(*postings[word][block], weight) for word, weight in query.items() if block in postings[word]]
-            places = np.concatenate([places for places, _, _ in found])
-            scores = np.bincount(places, np.concatenate([weight * weights for _, weights, weight in found]))
-            hit = np.flatnonzero(scores)
-            rows, cosines = np.append(rows, block * BLOCK + hit), np.append(cosines, scores[hit])
-            if len(rows) > self.k:
-                near = cosines >= np.partition(cosines, -self.k)[-self.k] - 1e-11
-                rows, cosines = rows[near], cosines[near]
-            best = np.lexsort((rows, -cosines.round(12)))[: self.k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def _score(self, counts: tuple[tuple[bytes, int], ...]) -> tuple[float, list[int]]:
-        """Share of toxic votes, drawn to the base rate by one vote, and the three nearest examples."""
-        if not counts:
-            return self.blank_rate, []
-        rows, cosines = self.nearest(dict(counts))
-        score = (float(cosines @ self.labels[rows]) + self.rate) / (float(cosines.sum()) + 1)
-        return score, [self.ids[row] for row in rows[:3]]
-
-    def judge(self, text: str) -> tuple[float, list[int]]:
-        known = self.idf
-        return self.score(tuple(sorted(Counter([w for w in words_of(text) if w in known]).items())))
-
-
-class Examples:
-    """Labelled examples as they travel to where texts are judged; each process indexes them once."""
-
-    def __init__(self, counted: list[tuple[int, int, dict[bytes, int]]]):
-        self.counted = counted
-
-    @cached_property
-    def index(self) -> ExampleIndex:
-        counted, self.counted = self.counted, []
-        return ExampleIndex(counted)
-
-
-def counted_examples(examples: DataFrame) -> list[tuple[int, int, dict[bytes, int]]]:
-    """Id, label and word counts of every example (``doc_id``, ``text``, ``toxic``)."""
+def example_index(examples: DataFrame, k: int = 25) -> ExampleIndex:
+    """The index of ``examples`` (``doc_id``, ``text``, ``label``), built by one task: their number must be bounded."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(words_of(text.as_py())) for text in batch.column(1)]
-            words = pa.array([list(counts) for counts in found], pa.list_(pa.binary()))
-            numbers = pa.array([list(counts.values()) for counts in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), words, numbers], names=["doc_id", "toxic", "words", "n"])
-
-    texts = examples.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    counted = texts.mapInArrow(count, "doc_id long, toxic int, words array<binary>, n array<int>")
-    known: dict[bytes, bytes] = {}
-    found = {}
-    for row in counted.toLocalIterator():
-        words = (known.setdefault(word, word) for word in map(bytes, row.words))
-        found[row.doc_id] = (row.doc_id, row.toxic, dict(zip(words, row.n)))
-    return [found[doc_id] for doc_id in sorted(found)]
-
-
-def toxicity(documents: DataFrame, examples: DataFrame, threshold: float = 0.7) -> DataFrame:
+            found = [counted_words(text.as_py()) for text in batch.column(1)]
+            columns = [pa.array([part[i].tobytes() for part in found], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names=["doc_id", "label", "words", "counts"])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        index = built_index([(i, label, np.frombuffer(w, np.uint64), np.frombuffer(n, np.int64)) for i, label, w, n in rows], k)
+        arrays = [getattr(index, field.name) for field in fields(index)]
+        yield pa.RecordBatch.from_arrays([pa.array([a.dtype.str for a in arrays]), pa.array([a.tobytes() for a in arrays])], names=["kind", "data"])
+
+    texts = examples.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
+    counted = texts.mapInArrow(count, "doc_id long, label int, words binary, counts binary").repartition(1)
+    arrays = [np.frombuffer(row.data, row.kind) for row in counted.mapInArrow(build, "kind string, data binary").collect()]
+    return ExampleIndex(*arrays) if arrays else built_index([], k)
+
+
+def toxicity(documents: DataFrame, examples: DataFrame, threshold: float = 0.7, k: int = 25) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1), ``predicted`` and ``evidence`` of every row of ``documents``.
 
-    ``examples`` (``doc_id``, ``text``, ``toxic``) are a bounded set of labelled texts; ``evidence``
-    names the nearest ones. A text without words of the examples, a null one too, gets the rate among such
-    examples; without any examples the score is 0. A null ``doc_id`` is passed on, repeated rows
-    each get a row, and other columns are not read.
+    ``examples`` (``doc_id``, ``text``, ``label``) are a bounded set of labelled texts, 1 for toxic; ``evidence``
+    names the nearest ones, equals in the order of the index. A text without words of the examples, a null one too, gets the rate
+    among such examples; without any examples the score is 0. ``predicted`` is 1 from ``threshold`` on. A null ``doc_id`` is
+    passed on, repeated rows each get a row, and other columns are not read.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(Examples(counted_examples(examples)))
+    shared = documents.sparkSession.sparkContext.broadcast(example_index(examples, k))
     schema = T.StructType(
         [
             T.StructField("doc_id", documents.schema["doc_id"].dataType),
@@ -182,19 +200,11 @@ def toxicity(documents: DataFrame, examples: DataFrame, threshold: float = 0.7)
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value.index
+        index = shared.value
         for batch in batches:
-            found = [index.judge(text.as_py()) for text in batch.column(1)]
+            found = [index.judge(text.as_py(), k) for text in batch.column(1)]
             scores, evidence = pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), scores, evidence], names=schema.names)
 
     judged = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(judge, schema)
     return judged.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
-
-
-def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
-    """About ``most`` labelled documents, or all if there are fewer, chosen by a hash of their id."""
-    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    share = min(1.0, most / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -37,22 +39,48 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors.nearest_vectors(frame.where("false")).count() == 0
 
 
-def test_blocks_find_the_same_examples_as_comparing_all():
+def made_up_examples(rnd: random.Random, n: int) -> list[tuple[int, str, int]]:
+    """Texts made up for the test in four languages that share few words; ``bad`` words mark toxic ones."""
+    rows = []
+    for i in range(n):
+        toxic = int(i % 6 == 0)
+        words = [f"l{i % 4}w{int(rnd.expovariate(0.1))}" for _ in range(rnd.randint(3, 30))]
+        rows.append((i, " ".join(words + [f"bad{rnd.randrange(9)}"] * toxic + ["the"]), toxic))
+    return rows
+
+
+def test_nearest_examples_equal_comparing_all():
+    """Cosines are worked out anew from texts; several blocks hold examples, and some are never opened."""
     rnd = random.Random(6)
-    words = [bytes([97 + i]) for i in range(12)]
-    counts = lambda: {w: rnd.randint(1, 4) for w in rnd.sample(words, rnd.randint(0, 4))}
-    index = toxicity.ExampleIndex([(i, rnd.randint(0, 1), counts()) for i in range(900)], k=7)
-    examples = np.zeros((len(index.ids), len(words)))
-    for word, blocks in index.postings.items():
-        for block, (places, weights) in blocks.items():
-            examples[block * toxicity.BLOCK + places, words.index(word)] = weights
-    for _ in range(100):
-        if query := counts():
-            vector = np.zeros(len(words))
-            for word, weight in index.vector(query).items():
-                vector[words.index(word)] = weight
-            expected = np.sort(examples @ vector)[::-1][:7]
-            assert np.allclose(index.nearest(query)[1], expected[expected > 0])
+    examples = made_up_examples(rnd, 900)
+    counts = [Counter(text.split()) for _, text, _ in examples]
+    index = toxicity.built_index([(i, label, *toxicity.counted_words(text)) for i, text, label in examples], 7)
+    found_in = Counter(word for own in counts for word in own)
+    toxic_in = Counter(word for own, (_, _, label) in zip(counts, examples) if label for word in own)
+    n, n_toxic = len(examples), sum(label for *_, label in examples)
+
+    def weight(word: str) -> float:
+        a, b = toxic_in[word], found_in[word] - toxic_in[word]
+        c, d = n_toxic - a, n - n_toxic - b
+        chi2 = n * (a * d - b * c) ** 2 / ((a + b) * max(c + d, 1) * (a + c) * (b + d))
+        return math.log(1 + n / found_in[word]) * (1 + math.sqrt(chi2))
+
+    def vector(own: Counter) -> dict[str, float]:
+        weights = {word: (1 + math.log(k)) * weight(word) for word, k in own.items() if word in found_in}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        return {word: w / length for word, w in weights.items()}
+
+    vectors = [vector(own) for own in counts]
+    index.opened = 0
+    queries = made_up_examples(rnd, 60)
+    for _, text, _ in queries:
+        query = vector(Counter((text + " unknown").split()))
+        expected = sorted((sum(w * v.get(word, 0) for word, w in query.items()) for v in vectors), reverse=True)[:7]
+        rows, cosines = index.nearest(*index.vector(*toxicity.counted_words(text + " unknown")), 7)
+        assert np.allclose(cosines, expected, atol=1e-5)
+        assert np.allclose([sum(w * vectors[i].get(word, 0) for word, w in query.items()) for i in index.ids[rows]], expected, atol=1e-5)
+    n_blocks = -(-len(examples) // toxicity.BLOCK)
+    assert n_blocks > 10 and index.opened < 0.8 * n_blocks * len(queries)
 
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
@@ -68,7 +96,7 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
 def test_copy_of_an_example_in_rare_words_is_compared_with_it(spark):
     """The texts are made up for the test; no word is in more than one example."""
     texts = [(i, " ".join(f"w{i}x{j}" for j in range(9)), int(i % 4 == 0)) for i in range(12)]
-    examples = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    examples = spark.createDataFrame(texts, "doc_id long, text string, label int")
     found = toxicity.toxicity(examples.select("doc_id", "text"), examples).collect()
     assert all(r.evidence == [r.doc_id] and (r.score > 0.5) == (r.doc_id % 4 == 0) for r in found)
 
@@ -76,7 +104,7 @@ def test_copy_of_an_example_in_rare_words_is_compared_with_it(spark):
 def test_odd_documents_and_no_examples(spark):
     rows = [(None, "x", 1), (2, None, 1), (3, "", 1), (3, "", 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, score int")
-    none = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    none = spark.createDataFrame([], "doc_id long, text string, label int")
     found = toxicity.toxicity(frame, none).collect()
     assert [(r.doc_id, r.score, r.predicted) for r in found] == [(None, 0.0, 0), (2, 0.0, 0), (3, 0.0, 0), (3, 0.0, 0)]
     assert toxicity.toxicity(frame.where("false"), none).count() == 0
