@@ -208,6 +208,50 @@ def read_person_measurement_counts(spark: SparkSession, output_dir: str) -> Data
     return current_state(spark, output_dir, "person_id", COUNT_COLUMNS)
 
 
+CONTRADICTED_DEATH_COLUMNS = ["n_deaths", "n_events"]
+
+
+def start_contradicted_deaths(
+    deaths: DataFrame,
+    visits: DataFrame,
+    measurements: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    snapshot_every: int = 20,
+) -> StreamingQuery:
+    """Follow deaths, visits and measurements together, to flag persons seen after their death.
+
+    The state counts recorded deaths and later signs of life per person and day. No row can
+    therefore come too late, an earlier death moves the day from which events count, and the state of a person
+    is bounded by the days on record.
+    """
+    died = lambda day: F.struct("person_id", F.col(day).alias("day")).alias("person_day")
+    death = deaths.select(died("death_date"), F.lit(1).alias("death"), F.lit(0).alias("event"))
+    seen = [
+        rows.select(died(day), F.lit(0).alias("death"), F.lit(1).alias("event"))
+        for rows, day in ((visits, "visit_start_date"), (measurements, "measurement_date"))
+    ]
+    rows = death.union(seen[0]).union(seen[1]).where("person_day.person_id is not null and person_day.day is not null")
+    state = rows.groupBy("person_day").agg(F.sum("death").alias("n_deaths"), F.sum("event").alias("n_events"))
+    seed = state.sparkSession.range(1).select(
+        F.lit(None).cast("struct<person_id:bigint,day:date>").alias("person_day"),
+        F.lit(None).cast("bigint").alias("n_deaths"),
+        F.lit(None).cast("bigint").alias("n_events"),
+    )
+    _write_seed(seed, output_dir)
+    upsert = _upserting(output_dir, "person_day", CONTRADICTED_DEATH_COLUMNS, snapshot_every)
+    return _start(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, available_now)
+
+
+def read_contradicted_deaths(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``person_id``, ``death_day``, ``last_event_date`` and ``n_events`` of persons seen after their earliest recorded death."""
+    days = current_state(spark, output_dir, "person_day", CONTRADICTED_DEATH_COLUMNS).select("person_day.*", "n_deaths", "n_events")
+    death = days.where("n_deaths > 0").groupBy("person_id").agg(F.min("day").alias("death_day"))
+    later = days.where("n_events > 0").join(death, "person_id").where("day > death_day")
+    return later.groupBy("person_id", "death_day").agg(F.max("day").alias("last_event_date"), F.sum("n_events").alias("n_events"))
+
+
 def _write_seed(seed: DataFrame, output_dir: str) -> None:
     """An empty snapshot (one all-NULL row, ignored by readers) before batch 0, so readers
     always find one; rewriting it on a restart touches only its own partition."""

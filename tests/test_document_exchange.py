@@ -103,6 +103,20 @@ def test_an_export_read_back_equals_the_measurements(spark, exported, scratch):
     assert sorted(row.value for row in spark.read.text(f"{scratch}/tables/unreadable").collect()) == sorted(broken)
 
 
+def test_terms_become_the_best_concept_again(spark):
+    concepts = [(5, "a", "V", "1"), (4, "b", "V", "1"), (3, "a", "V", "1"), (9, None, "V", None), (8, "", "v", "1")]
+    concept = spark.createDataFrame(concepts, "concept_id long, concept_name string, vocabulary_id string, concept_code string")
+    terms = [("V:1", "a", 3), ("V:1", "b", 4), ("V:1", "x", 3), ("V:", "", 9), ("V:2", "a", 0), ("v:1", "a", 8), (None, None, None)]
+    columns = "document_id string, position int, value double, range_low double, range_high double, time_observed timestamp, "
+    columns += ", ".join(f"{role}_id string, {role}_label string" for role in ("assay", "unit", "value"))
+    rows = [("d", i, 1.0, None, None, CREATED, *terms[i][:2], *terms[i - 1][:2], *terms[i - 2][:2]) for i in range(len(terms))]
+    found = documents.clinical_rows(spark.createDataFrame(rows, columns), concept).orderBy("position").collect()
+    assert [row.measurement_concept_id for row in found] == [term[2] for term in terms]
+    assert [row.unit_concept_id for row in found] == [terms[i - 1][2] for i in range(len(terms))]
+    assert [row.value_as_concept_id for row in found] == [terms[i - 2][2] for i in range(len(terms))]
+    assert {row.measurement_datetime for row in found} == {CREATED.replace(tzinfo=None)}
+
+
 def test_unresolvable_terms_are_counted(spark):
     taxonomy = {"id": "NCBITaxon:9606", "label": "human"}
     unit = {"id": "UCUM:mg", "label": " "}

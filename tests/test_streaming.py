@@ -12,7 +12,7 @@ from phenoweave.operators.rejects import classify, measurement_rejections
 from phenoweave.operators.sections import measurement_structs
 from phenoweave.sources.cdm import load_cdm
 from phenoweave.streaming import jobs
-from tests.helpers import spark_rows
+from tests.helpers import day, spark_rows, table
 
 
 def _feed(rows, order: str, folder: str, blocks: range, n_files: int = 6) -> None:
@@ -108,3 +108,21 @@ def test_daily_counts_drop_late_rows_exactly(spark, data_dir, scratch, machine_z
     timed = t.measurement.where(F.col("measurement_datetime").isNotNull()).count()
     late = jobs.read_late_rows(spark, f"{scratch}/out").first()[0]
     assert late + sum(r.n_rows for r in got.collect()) == timed
+
+
+def test_deaths_contradicted_by_events_that_came_before_or_after(spark, scratch):
+    """Person 1's earlier death comes last, person 2 is seen on the day of death only, person 3's event comes first."""
+    rows = {
+        "death": [[(1, "2020-01-05"), (2, "2020-01-01"), (1, "2020-01-05")], [(3, "2020-01-01"), (1, "2020-01-02")]],
+        "visit_occurrence": [[(1, "2020-01-04"), (3, "2020-02-01"), (4, "2020-01-01")], [(2, "2020-01-01")]],
+        "measurement": [[(1, "2020-01-06")], [(1, "2020-01-03"), (3, "2020-01-02")]],
+    }
+    dates = {"death": "death_date", "visit_occurrence": "visit_start_date", "measurement": "measurement_date"}
+    for part in range(2):
+        for name, parts in rows.items():
+            data = [{"person_id": person_id, dates[name]: day(date)} for person_id, date in parts[part]]
+            table(spark, name, data).write.mode("append").parquet(f"{scratch}/{name}")
+        streams = [jobs.table_stream(spark, f"{scratch}/{name}", name) for name in rows]
+        jobs.start_contradicted_deaths(*streams, f"{scratch}/out", f"{scratch}/ckpt", snapshot_every=2).awaitTermination()
+    found = {tuple(row) for row in jobs.read_contradicted_deaths(spark, f"{scratch}/out").collect()}
+    assert found == {(1, day("2020-01-02"), day("2020-01-06"), 3), (3, day("2020-01-01"), day("2020-02-01"), 2)}
