@@ -104,6 +104,38 @@ def test_best_fit_takes_the_fullest_that_fits_and_closes_the_fullest():
     assert [sequences.place(n) for n in (6, 7, 8, 4)] == [(2, 0), (3, 0), (4, 0), (2, 6)]
 
 
+def test_placement_equals_plain_best_fit():
+    rnd = random.Random(7)
+    for most_open in (1, 3, 20):
+        sequences, open_now, started = packing.OpenSequences(100, most_open), {}, 0
+        for _ in range(2000):
+            size = rnd.randint(1, 100)
+            sequence, offset = sequences.place(size)
+            fitting = [free for free in open_now.values() if free >= size]
+            if fitting:
+                assert open_now[sequence] == min(fitting) and offset == 100 - min(fitting)
+            else:
+                assert (sequence, offset) == (started, 0)
+                started += 1
+                if len(open_now) == most_open:
+                    fullest = min(open_now.values())
+                    closed = next(s for s in reversed(sequences_by_free(open_now, fullest)) if s not in open_sequences(sequences))
+                    del open_now[closed]
+                open_now[sequence] = 100
+            open_now[sequence] -= size
+            if not open_now[sequence]:
+                del open_now[sequence]
+            assert set(open_now) == open_sequences(sequences)
+
+
+def sequences_by_free(open_now: dict[int, int], free: int) -> list[int]:
+    return [sequence for sequence, left in open_now.items() if left == free]
+
+
+def open_sequences(sequences: packing.OpenSequences) -> set[int]:
+    return {sequence for numbers in sequences.by_free.values() for sequence in numbers}
+
+
 def test_empty_table(documents):
     none = documents.where(F.lit(False))
     assert token_counts.token_counts(none, f"{FOLDER}/byte_bpe_50k.json").count() == 0
