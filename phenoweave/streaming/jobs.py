@@ -74,9 +74,11 @@ def start_measurement_packets(
     out = output_dir.rstrip("/")
 
     def convert(batch: DataFrame, batch_id: int) -> None:
-        c = classify(batch, concept, terms=concept_terms(concept))
+        batch = batch.persist()  # read for its terms, its entries and its rejected rows
+        c = classify(batch, concept)
         _write_batch(c.where(F.col("reason").isNull()).select(*entry_columns()), f"{out}/entries", batch_id)
         _write_batch(measurement_rejections(c), f"{out}/rejected_rows", batch_id)
+        batch.unpersist()
 
     return _start(measurements.writeStream.foreachBatch(convert), checkpoint_dir, available_now)
 
