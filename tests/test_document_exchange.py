@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phenoweave.operators import sections
-from phenoweave.plans import documents, export, sharing
+from phenoweave.plans import changes, documents, export, sharing
 from phenoweave.plans import folder_jobs as jobs
 from phenoweave.sources.cdm import load_cdm
 
@@ -143,6 +143,34 @@ def test_unresolvable_terms_are_counted(spark):
     }
 
 
+def test_changes_between_exports(spark, scratch):
+    a, b = {"assay": {"id": "V:1", "label": "é"}, "value": {"n": 1.5}}, {"value": {"n": 1.5}, "assay": {"label": "é", "id": "V:1"}}
+    other = {"assay": {"id": "V:2"}}
+    older = [
+        {"id": "same", "subject": {"x": 1, "y": [1, 2]}, "measurements": [a, other], "metaData": {"created": "1"}},
+        {"id": "gone", "subject": {}, "measurements": [a], "metaData": {}},
+        {"id": "more", "subject": {"x": 1}, "measurements": [a, other]},
+        {"id": "order", "subject": {"y": [1, 2]}, "files": ["f"]},
+    ]
+    newer = [
+        {"metaData": {"created": "2"}, "measurements": [other, b], "subject": {"y": [1, 2], "x": 1}, "id": "same"},
+        {"id": "new", "subject": {}},
+        {"id": "more", "subject": {"x": 1}, "measurements": [a, b, a]},
+        {"id": "order", "subject": {"y": [2, 1]}},
+    ]
+    for name, rows in (("older", older), ("newer", newer)):
+        spark.createDataFrame([(json.dumps(row),) for row in rows], "value string").write.text(f"{scratch}/{name}")
+    found = changes.compare_phenopacket_exports(spark, f"{scratch}/older", f"{scratch}/newer").collect()
+    assert {(row.document_id, row.change, tuple(row.sections), row.entries_added, row.entries_removed) for row in found} == {
+        ("gone", "removed", ("measurements", "subject"), 0, 1),
+        ("new", "added", ("subject",), 0, 0),
+        ("more", "changed", ("measurements",), 2, 1),
+        ("order", "changed", ("files", "subject"), 0, 0),
+    }
+    back = changes.compare_phenopacket_exports(spark, f"{scratch}/newer", f"{scratch}/older").collect()
+    assert {(row.document_id, row.change) for row in back} == {("gone", "added"), ("new", "removed"), ("more", "changed"), ("order", "changed")}
+
+
 def moved(value, days: int):
     """A parsed document with all its times moved."""
     if isinstance(value, dict):
