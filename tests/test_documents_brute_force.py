@@ -8,7 +8,9 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
+from phenoweave.operators import packets
 from phenoweave.plans import export
 from phenoweave.sources.cdm import load_cdm
 
@@ -165,3 +167,27 @@ def test_documents_equal_brute_force_with_hot_persons(spark, data_dir, folder, m
     assert got.keys() == want.keys()
     wrong = [k for k in want if got[k] != want[k]]
     assert not wrong, (wrong[:3], got[wrong[0]], want[wrong[0]])
+
+
+def document_value(value, name: str = ""):
+    """A nested column value as it reads in a document; None where a document has nothing."""
+    if isinstance(value, Row):
+        fields = {re.sub("_(.)", lambda m: m[1].upper(), k): document_value(v, k) for k, v in value.asDict().items()}
+        return {k: v for k, v in fields.items() if v is not None}
+    if isinstance(value, list):
+        return [document_value(v) for v in value] or None
+    if isinstance(value, _dt.datetime):  # collected in the zone of the machine
+        return value.astimezone(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return None if value in ("", 0) or (name, value) == ("sex", "UNKNOWN_SEX") else value
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_nested_packets_equal_brute_force(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    t = load_cdm(spark, path)
+    packed = packets.phenopackets(t.person, t.visit_occurrence, t.death, t.concept, t.measurement, CREATED)
+    got = {row.packet.id: document_value(row.packet) for row in packed.collect()}
+    want = expected_documents(path)
+    assert got.keys() == want.keys()
+    wrong = [k for k in want if got[k] != want[k]]
+    assert not wrong, (wrong[:3], got[wrong[0]], want[wrong[0]])
