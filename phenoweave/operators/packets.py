@@ -25,7 +25,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoweave.functions.json import document_json
+from phenoweave.functions.json import DOCUMENT_OPTIONS, document_json, proto_message
 from phenoweave.functions.times import time_element, whole_second
 from phenoweave.operators.persons import person_id_text, sex_code, sex_name
 from phenoweave.operators.rejects import CLASSIFIED_CTE, classify
@@ -211,9 +211,9 @@ def document_table(
     entry_type = classified.select(packet_entry().alias("e")).schema["e"].dataType
     per_person = ordered_text(
         classified,
-        F.when(is_kept, packet_entry()),
+        F.when(is_kept, proto_message(packet_entry(), entry_type)),
         "_entries",
-        render=lambda entry: document_json(entry, entry_type),
+        render=lambda entry: F.to_json(entry, DOCUMENT_OPTIONS),
         counts={
             "n_measurements": F.when(is_kept, 1).otherwise(0),
             "_n_rejected_measurements": F.when(is_kept, 0).otherwise(1),
