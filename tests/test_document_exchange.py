@@ -6,6 +6,7 @@ import datetime as _dt
 import hashlib
 import hmac
 import json
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -143,6 +144,14 @@ def test_unresolvable_terms_are_counted(spark):
     }
 
 
+def test_validation_copies_no_document_to_its_terms(spark):
+    """A document carried along with each of its terms would take the square of its length."""
+    found = documents.validate_phenopackets(spark.createDataFrame([(1, "{}")], "person_id long, document string"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    carried = re.findall(r"\), \[([^\[\]]*)\], (?:true|false), \[", plan)
+    assert carried and {name.split("#")[0] for names in carried for name in names.split(", ")} == {"person_id"}
+
+
 def test_changes_between_exports(spark, scratch):
     a, b = {"assay": {"id": "V:1", "label": "é"}, "value": {"n": 1.5}}, {"value": {"n": 1.5}, "assay": {"label": "é", "id": "V:1"}}
     other = {"assay": {"id": "V:2"}}
