@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from phenoweave.operators.ordering import split_hot_groups
 from phenoweave.operators.packets import ordered_lists
+from phenoweave.operators.repeats import possible_repeats
 from phenoweave.sources.cdm import CdmTables
 
 MEASUREMENT_CONCEPT_COLUMNS = ("measurement_concept_id", "unit_concept_id", "value_as_concept_id")
@@ -203,14 +204,11 @@ def events_after_death(death: DataFrame, visits: DataFrame, m: DataFrame) -> Dat
 def duplicate_measurement_resends(m: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but ``measurement_id``.
 
-    A 64-bit hash of the content finds candidate groups while shuffling only (hash, id);
-    just the candidate rows are then grouped on their exact content.
+    Only hashes of the content are shuffled, and then the rows that may have a copy, which are
+    grouped on their exact content.
     """
     content = [c for c in m.columns if c != "measurement_id"]
-    digest = F.xxhash64(*[F.col(c) for c in content])
-    hashed = m.select("measurement_id", digest.alias("_h"))
-    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    rows = m.withColumn("_h", digest).join(candidates, "_h", "left_semi").select(
+    rows = possible_repeats(m, content).select(
         F.struct(*[F.col(c) for c in content]).alias("_content"),
         "person_id",
         "measurement_id",
