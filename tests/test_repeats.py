@@ -6,6 +6,7 @@ import pytest
 
 from phenoweave.operators.repeats import possible_repeats
 from phenoweave.plans.quality import duplicate_measurement_resends
+from phenoweave.sources.cdm import repeated_rows
 from tests.helpers import table
 
 
@@ -32,3 +33,10 @@ def test_resends_are_found_without_sorting_all_rows(spark, no_broadcasts):
     found = duplicate_measurement_resends(table(spark, "measurement", rows))
     assert [tuple(row) for row in found.collect()] == [(3, 1, 2, [3, 4])]
     assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_repeated_rows_are_counted_without_sorting_all_rows(spark, no_broadcasts):
+    deaths = table(spark, "death", [{"person_id": i, "cause_source_value": text} for i, text in ((1, "a"), (1, "a"), (1, None), (1, None), (1, "A"), (2, "a"))])
+    found = repeated_rows(deaths)
+    assert found.first()[0] == 2
+    assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
