@@ -7,8 +7,9 @@ inside the window that holds the node has this smallest hash. Similar passages s
 most functions. Among the
 windows with the same smallest hash, each is first linked to the first of them. Links of two
 documents that agree on how far the texts are shifted are joined into one stretch, and stretches are
-compared shingle by shingle. Windows that lie in no passage found so are then compared with all others of
-their smallest hash until one is alike, so the number of links never exceeds twice that of windows.
+compared shingle by shingle. Where a window is not like the first of its smallest hash, it is compared
+with all others that may be like it, until every two alike ones are connected and each has a link to an
+earlier one, if it is like any. So the number of links grows with that of windows, not with its square.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phenoweave.llm.components import components
+
 SHINGLE = 5
 _SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 _POWERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -182,7 +185,10 @@ def _windows(texts: DataFrame, length: int, slab: int = 1 << 19) -> DataFrame:
 
 
 def alike_partners(regions: list[tuple[int, np.ndarray]], wanted: list[int], length: int, least: float) -> Iterator[tuple[int, int]]:
-    """For each ``wanted`` region one other that is like it, if there is any; each is its centre and shingles.
+    """Links between alike regions, each its centre and shingles; those not ``wanted`` are connected already.
+
+    Every ``wanted`` region becomes connected with all that are like it, and is linked to an earlier one if
+    it is like any. Alike regions that need no link for this are not compared.
 
     A run of ``length`` alike shingles around the centre covers half of them on one side of it at
     least. So few of these are not shared that candidates hold one of the rarest in either half.
@@ -194,31 +200,40 @@ def alike_partners(regions: list[tuple[int, np.ndarray]], wanted: list[int], len
     _, kinds, counts = np.unique(np.concatenate([shingles for _, shingles in regions]), return_inverse=True, return_counts=True)
     holders = np.searchsorted(ends, np.argsort(kinds, kind="stable"), "right")
     after, half = np.cumsum(counts), (length + 1) // 2
-    settled = set()
-    for i in wanted:
-        if i in settled:
-            continue
+    numbers = np.arange(len(regions))
+    waiting = np.isin(numbers, wanted)
+    group, repeats, connected = np.where(waiting, numbers, -1), ~waiting, ~waiting
+
+    def useful(i: int, others: np.ndarray) -> np.ndarray:
+        first_link = np.where(others > i, ~repeats[others], not repeats[i])
+        return others[(waiting[others] | connected[others]) & ((group[others] != group[i]) | first_link)]
+
+    for i in sorted(wanted):
+        waiting[i] = False
         centre, shingles = regions[i]
         own = kinds[ends[i] - len(shingles) : ends[i]]
         halves = (own[max(0, centre - half + 1) : centre + 1], own[centre : centre + half])
         rarest = {kind for side in halves if len(side) == half for kind in side[np.argsort(counts[side])[: length - needed + 1]].tolist()}
-        if not rarest:
+        held = [holders[after[kind] - counts[kind] : after[kind]] for kind in rarest if counts[kind] > 1]
+        if not held:
             continue
-        held = np.concatenate([holders[after[kind] - counts[kind] : after[kind]] for kind in rarest])
-        candidates, n_shared = np.unique(held[held != i], return_counts=True)
-        candidates = candidates[np.argsort(-n_shared, kind="stable")].tolist()
+        candidates, n_shared = np.unique(useful(i, np.concatenate(held)), return_counts=True)
+        candidates = candidates[np.lexsort((-n_shared, candidates > i))]
         for start, end in zip(*_growing(len(candidates))):
-            tried, pairs = candidates[start:end], []
-            for j in tried:
-                other, b = regions[j]
-                left = min(centre, other)
-                pairs.append((shingles[centre - left :], b[other - left :]))
-            close = np.flatnonzero(may_be_alike(pairs, length, needed))
-            found = next((int(k) for k in close if any(similar_runs(*pairs[k], length, least))), None)
-            if found is not None:
-                settled.add(tried[found])
-                yield i, tried[found]
-                break
+            tried = useful(i, candidates[start:end]).tolist()
+            pairs = [_aligned(regions[i], regions[j]) for j in tried]
+            for k in np.flatnonzero(may_be_alike(pairs, length, needed)).tolist() if pairs else ():
+                j = tried[k]
+                if len(useful(i, np.array([j]))) and any(similar_runs(*pairs[k], length, least)):
+                    repeats[max(i, j)] = True
+                    group[group == group[j]] = group[i]
+                    yield i, j
+
+
+def _aligned(this: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of two regions from the same distance before their centres on."""
+    left = min(this[0], other[0])
+    return this[1][this[0] - left :], other[1][other[0] - left :]
 
 
 def _growing(n: int) -> tuple[list[int], list[int]]:
@@ -247,17 +262,23 @@ def _first_links(shared: DataFrame) -> DataFrame:
 
 
 def _other_links(words: DataFrame, shared: DataFrame, found: DataFrame, length: int, least: float) -> DataFrame:
-    """A partner for every window that lies in no passage ``found`` so far, if its key has any that is alike.
-
-    The first window of a key needs none: all others were compared with it.
-    """
-    sides = found.select(*_TEXT, "start_word", "n_words").union(found.select("other_doc_id", "other_hash", "other_start_word", "n_words"))
-    runs = sides.distinct().groupBy(*_TEXT).agg(F.collect_list(F.struct("start_word", "n_words")).alias("runs"))
-    centre = F.shiftright("place", 32)
-    inside = F.exists("runs", lambda run: (run["start_word"] <= centre) & (centre < run["start_word"] + run["n_words"]))
+    """Links of every window that is not like the first one of its key, as far as ``found`` tells."""
+    this, other = (*_TEXT, "start_word"), ("other_doc_id", "other_hash", "other_start_word")
+    sides = [
+        found.select(*(F.col(name).alias(as_) for name, as_ in zip(a + b, this + other)), "n_words")
+        for a, b in ((this, other), (other, this))
+    ]
+    run = F.struct(*other[:2], (F.col("start_word") - F.col(other[2])).alias("shift"), "start_word", "n_words")
+    runs = sides[0].union(sides[1]).groupBy(*_TEXT).agg(F.collect_set(run).alias("runs"))
+    centre, first_centre = F.shiftright("place", 32), F.shiftright("first.place", 32)
+    alike = F.exists("runs", lambda run: (
+        (run["other_doc_id"] == F.col("first.doc_id")) & (run["other_hash"] == F.col("first.text_hash"))
+        & (run["shift"] == centre - first_centre)
+        & (run["start_word"] <= centre) & (centre < run["start_word"] + run["n_words"])
+    ))
     judged = shared.where("n > 2").join(runs, list(_TEXT), "left")
     judged = judged.select(
-        "key", *_TEXT, "place", (F.coalesce(inside, F.lit(False)) | (F.struct(*_TEXT, "place") == F.col("first"))).alias("settled")
+        "key", *_TEXT, "place", (F.coalesce(alike, F.lit(False)) | (F.struct(*_TEXT, "place") == F.col("first"))).alias("settled")
     )
     open_keys = judged.where("not settled").select("key").distinct()
     reach = lambda shift: F.least(F.shiftright("place", shift).bitwiseAND(F.lit(0xFFFF)), F.lit(length - 1))
@@ -268,36 +289,72 @@ def _other_links(words: DataFrame, shared: DataFrame, found: DataFrame, length:
     regions = _read_stretches(words, judged.join(open_keys, "key", "left_semi").select(*_TEXT, region.alias("stretch")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        found = []
-        for _, group in groupby(rows, key=itemgetter(0)):
-            places, open_places, known = [], set(), {}
-            for _, settled, doc_id, text_hash, start, place, words in group:
-                window, region = (doc_id, text_hash, place), ((place >> 32) - start, words)
-                if (same := known.setdefault(region, len(places))) == len(places):
-                    places.append(window)
-                    if not settled:
-                        open_places.add(same)
-                elif not settled or same in open_places:
-                    found.append((*window, *places[same]))
-                    open_places.discard(same)
-            if open_places:
-                texts = list(zip((at for at, _ in known), _shingles([words for _, words in known])))
-                found += [places[i] + places[j] for i, j in alike_partners(texts, sorted(open_places), length, least)]
-            if len(found) > 1 << 14:
-                yield _link_batch(found)
-                found = []
-        yield _link_batch(found)
-
-    def _link_batch(found: list[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.int32(), pa.int64()) * 2
-        columns = zip(*found) if found else [()] * 6
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=_LINK.names)
+        for table in _whole_keys(batches):
+            left, right = region_links(*(table[name].to_numpy() for name in ("pair", "side", "start", "place")), table["words"].to_pylist(), length, least)
+            windows = table.select(_LINK.names[:3])
+            columns = [column.combine_chunks() for side in (left, right) for column in windows.take(pa.array(side)).columns]
+            yield pa.RecordBatch.from_arrays(columns, names=_LINK.names)
 
     order = ("pair", *_TEXT, "place")
     return regions.repartition("pair").sortWithinPartitions(*order).mapInArrow(link, _LINK.ddl)
 
 
+def _whole_keys(batches: Iterator[pa.RecordBatch], least_rows: int = 1 << 13) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in tables that hold all rows of each of its values."""
+    waiting, n_rows, enough = [], 0, least_rows
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= enough:
+            table = pa.Table.from_batches(waiting)
+            keys = table.column(0).to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            waiting, n_rows = table.slice(cut).to_batches(), n_rows - cut
+            enough = max(least_rows, 2 * n_rows)
+    if n_rows:
+        yield pa.Table.from_batches(waiting)
+
+
+def region_links(
+    key: np.ndarray, settled: np.ndarray, start: np.ndarray, place: np.ndarray, words: list[bytes], length: int, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the regions to link, for regions sorted by key; see :func:`alike_partners`.
+
+    Links still have to be compared: where only two regions of a key are left, they are linked unseen.
+    Copies are linked to the first of them only.
+    """
+    n, centre = len(key), (place >> 32) - start
+    sizes = np.fromiter(map(len, words), np.int64, n) // 2 - SHINGLE + 1
+    shingles = np.concatenate(_shingles(words))
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    row = np.repeat(np.arange(n), sizes)
+    own = _mixed(key.view(np.uint64))
+    within = (np.arange(len(row)) - begins[row]).astype(np.uint64)
+    same = np.add.reduceat(_mixed(shingles + within * _SEEDS[3]), begins) ^ _mixed(own + (centre << 32 | sizes).view(np.uint64))
+    _, first, number = np.unique(same, return_index=True, return_inverse=True)
+    done = (np.bincount(number, settled) > 0)[number]
+    original = first[number]
+    copy = np.flatnonzero((original != np.arange(n)) & ((settled == 0) | (settled[original] == 0)))
+    links = [(copy, original[copy])]
+
+    kept = original == np.arange(n)
+    kept &= np.isin(key, key[kept & ~done])
+    left = np.flatnonzero(kept)
+    texts = np.split(shingles[kept[row]], np.cumsum(sizes[left])[:-1]) if len(left) else []
+    for group in np.split(np.arange(len(left)), np.flatnonzero(np.diff(key[left])) + 1):
+        if len(group) == 2:
+            links.append((left[group[1:]], left[group[:1]]))
+            continue
+        regions = [(int(centre[left[i]]), texts[i]) for i in group]
+        found = list(alike_partners(regions, np.flatnonzero(~done[left[group]]).tolist(), length, least))
+        if found:
+            links.append(tuple(left[group[0] + np.array(found).T]))
+    return tuple(np.concatenate(side) for side in zip(*links))
+
+
 def _stretches(links: DataFrame) -> DataFrame:
     """Both sides of every pair of stretches that links join."""
     low = lambda place, shift: F.shiftright(place, shift).bitwiseAND(F.lit(0xFFFF))
@@ -374,7 +431,7 @@ def may_be_alike(pairs: list[tuple[np.ndarray, np.ndarray]], length: int, needed
     number = np.repeat(np.arange(len(pairs)), sizes)
     own = _mixed(number.astype(np.uint64) + np.uint64(1))
     a, b = (np.concatenate([pair[side][:size] for pair, size in zip(pairs, sizes)]) ^ own for side in (0, 1))
-    counts = [np.cumsum(np.pad(np.isin(*sides), (1, 0))) for sides in ((a, b), (b, a))]
+    counts = [np.cumsum(np.append(0, np.isin(*sides))) for sides in ((a, b), (b, a))]
     shared = np.minimum(*(count[length:] - count[:-length] for count in counts))
     hit = number[: len(shared)][(shared >= needed) & (number[: len(shared)] == number[length - 1 :])]
     return np.bincount(hit, minlength=len(pairs)) > 0
@@ -385,6 +442,7 @@ def similar_runs(a: np.ndarray, b: np.ndarray, length: int, least: float) -> Ite
 
     A run joins all places where ``length`` shingles of each side have a similarity of at least
     ``least``, as far as shingles found anywhere on the other side tell, and ends with shared shingles; its own similarity is exact.
+    Where that is too low, the run is split at its widest gap, or in the middle, and its parts are judged.
     """
     if min(len(a), len(b)) < length:
         return
@@ -392,10 +450,12 @@ def similar_runs(a: np.ndarray, b: np.ndarray, length: int, least: float) -> Ite
     a, b = a[:size], b[:size]
     needed = _needed(length, least)
     common = [np.isin(a, b), np.isin(b, a)]
-    counts = [np.cumsum(np.pad(found, (1, 0))) for found in common]
+    counts = [np.cumsum(np.append(0, found)) for found in common]
     shared = np.minimum(*(count[length:] - count[:-length] for count in counts))
     places = np.flatnonzero(shared >= needed)
-    for run in np.split(places, np.flatnonzero(np.diff(places) > length) + 1) if len(places) else ():
+    runs = np.split(places, np.flatnonzero(np.diff(places) > length) + 1)[::-1] if len(places) else []
+    while runs:
+        run = runs.pop()
         inside = int(run[0]) + np.flatnonzero((common[0] | common[1])[run[0] : run[-1] + length])
         start, end = int(inside[0]), int(inside[-1]) + 1
         start = max(0, min(start, end - length))
@@ -403,6 +463,10 @@ def similar_runs(a: np.ndarray, b: np.ndarray, length: int, least: float) -> Ite
         similarity = len(np.intersect1d(a[start:end], b[start:end])) / len(np.union1d(a[start:end], b[start:end]))
         if similarity >= least:
             yield start, end, similarity
+        elif len(run) > 1:
+            gaps = np.diff(run)
+            cut = (int(gaps.argmax()) if gaps.max() > 1 else len(gaps) // 2) + 1
+            runs += [run[cut:], run[:cut]]
 
 
 def _shingles(stretches: list[bytes]) -> list[np.ndarray]:
@@ -459,14 +523,17 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least: float
     """Passages that repeat one of a document with a smaller id, or an earlier one of their own.
 
     Returns ``doc_id``, ``start_word`` (from 0), ``n_words``, ``other_doc_id``,
-    ``other_start_word`` and ``similarity``, the Jaccard similarity of the five-word shingles,
-    which is at least ``least``. Passages have ``least_words`` words or more; case is ignored.
+    ``other_start_word``, ``similarity``, the Jaccard similarity of the five-word shingles,
+    which is at least ``least``, and ``group_id``, the smallest id among all documents that repeated
+    passages connect. Passages have ``least_words`` words or more; case is ignored.
     Of many documents that share a passage, each is paired with one or a few others, so that all
     are connected. ``doc_id`` must be a whole number. Rows without an id or a text take no part,
     repeated rows count once, and other columns are not read. An empty table gives no rows.
     """
     keyed = _keyed(documents.select("doc_id", "text"))
-    return _repeats(keyed, least_words, least).drop("text_hash", "other_hash").distinct()
+    found = _repeats(keyed, least_words, least).drop("text_hash", "other_hash").distinct().checkpoint()
+    groups = components(found.select("doc_id", "other_doc_id")).select(F.col("node").alias("doc_id"), F.col("root").alias("group_id"))
+    return found.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
 
 
 def without_words(text: str, runs: list[tuple[int, int]]) -> str:

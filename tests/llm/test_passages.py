@@ -99,6 +99,56 @@ def test_regions_find_any_other_one_alike():
     assert dict(passages.alike_partners(regions, [0, 2, 3], 46, 0.8)) == {0: 1, 2: 1}
 
 
+def test_chains_of_regions_stay_connected():
+    """Each is like its neighbours in the chain only; a partner for each would leave the chain in pieces."""
+    values = np.arange(1000, 1064, dtype=np.uint64)
+    chain = [values[4 * i : 4 * i + 46] for i in range(4)]
+    for order in ([0, 1, 2, 3], [1, 0, 3, 2], [3, 0, 2, 1]):
+        links = list(passages.alike_partners([(22, chain[i]) for i in order], [0, 1, 2, 3], 46, 0.8))
+        assert {tuple(sorted((order[i], order[j]))) for i, j in links} == {(0, 1), (1, 2), (2, 3)}
+
+
+def test_regions_are_linked_as_comparing_all_of_them_would():
+    """Alike regions are connected, and each is linked to an earlier one if it is like any."""
+    rnd = np.random.default_rng(4)
+    original, regions = rnd.integers(1, 1 << 60, 91).astype(np.uint64), []
+    for _ in range(60):
+        changed = original.copy()
+        for at in rnd.integers(0, 91, rnd.integers(1, 5)):
+            changed[at : at + 5] = rnd.integers(1, 1 << 60, len(changed[at : at + 5]))
+        regions.append((45, changed))
+    alike = {(i, j) for j in range(60) for i in range(j) if any(passages.similar_runs(regions[i][1], regions[j][1], 46, 0.8))}
+    links = {tuple(sorted(link)) for link in passages.alike_partners(regions, list(range(60)), 46, 0.8)}
+
+    def groups(edges):
+        root = list(range(60))
+        for i, j in edges:
+            root = [root[i] if r == root[j] else r for r in root]
+        return {frozenset(k for k in range(60) if root[k] == r) for r in root}
+
+    assert links <= alike and len(links) < len(alike)
+    assert groups(links) == groups(alike)
+    assert {j for _, j in links} == {j for _, j in alike}
+
+
+def test_similar_parts_of_an_unlike_run_are_found():
+    """Three alike parts with unlike shingles between them, which are too many for the whole run."""
+    a = np.arange(1, 159, dtype=np.uint64)
+    b = a.copy()
+    b[46:56] += np.uint64(1000)
+    b[102:112] += np.uint64(1000)
+    assert [(start, end) for start, end, _ in passages.similar_runs(a, b, 46, 0.8)] == [(0, 46), (56, 158)]
+
+
+def test_documents_connected_by_passages_form_a_group(spark):
+    """The first and third document share nothing, but both share a passage with the second."""
+    rnd = random.Random(9)
+    one, two = prose(rnd, 60), prose(rnd, 60)
+    texts = [one + prose(rnd, 60), two + prose(rnd, 60) + one, prose(rnd, 60) + two, prose(rnd, 90)]
+    found = passages.repeated_passages(spark.createDataFrame([(5 + i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {(r.doc_id, r.other_doc_id, r.group_id) for r in found.collect()} == {(6, 5, 5), (7, 6, 5)}
+
+
 def test_unlike_windows_of_one_key_take_time_in_proportion():
     """Regions that share a short common line only; each is compared with few others."""
     rnd = np.random.default_rng(5)
