@@ -323,7 +323,8 @@ def region_links(
     """Row numbers of the regions to link, for regions sorted by key; see :func:`alike_partners`.
 
     Links still have to be compared: where only two regions of a key are left, they are linked unseen.
-    Copies are linked to the first of them only.
+    Copies are linked to the first of them only. Most other regions hold too few shingles that any other of
+    their key has, and are left out at once; that may leave others without a partner in turn.
     """
     n, centre = len(key), (place >> 32) - start
     sizes = np.fromiter(map(len, words), np.int64, n) // 2 - SHINGLE + 1
@@ -340,8 +341,16 @@ def region_links(
     copy = np.flatnonzero((original != np.arange(n)) & ((settled == 0) | (settled[original] == 0)))
     links = [(copy, original[copy])]
 
-    kept = original == np.arange(n)
-    kept &= np.isin(key, key[kept & ~done])
+    needed, shingles = _needed(length, least), shingles ^ own[row]
+    kept, before = original == np.arange(n), n + 1
+    while before > (before := int(kept.sum())):
+        taken = kept[row]
+        row, shingles = row[taken], shingles[taken]
+        shared = np.cumsum(np.append(0, _counted(shingles) > 1))
+        hit = row[: max(0, len(row) - length + 1)]
+        hit = hit[(shared[length:] - shared[:-length] >= needed) & (hit == row[length - 1 :])] if len(hit) else hit
+        kept = np.bincount(hit, minlength=n) > 0
+        kept &= np.isin(key, key[kept & ~done])
     left = np.flatnonzero(kept)
     texts = np.split(shingles[kept[row]], np.cumsum(sizes[left])[:-1]) if len(left) else []
     for group in np.split(np.arange(len(left)), np.flatnonzero(np.diff(key[left])) + 1):
@@ -355,6 +364,24 @@ def region_links(
     return tuple(np.concatenate(side) for side in zip(*links))
 
 
+def _slots(values: np.ndarray, n_bits: int) -> np.ndarray:
+    return (values & np.uint64((1 << n_bits) - 1)).view(np.int64)
+
+
+def _counted(values: np.ndarray) -> np.ndarray:
+    """How often each of some hashes occurs; for a few, somewhat more."""
+    slots = _slots(values, len(values).bit_length() + 2)
+    return np.bincount(slots)[slots] if len(slots) else slots
+
+
+def _may_be_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which hashes are among ``others``; a few more may seem so."""
+    n_bits = len(others).bit_length() + 2
+    taken = np.zeros(1 << n_bits, bool)
+    taken[_slots(others, n_bits)] = True
+    return taken[_slots(values, n_bits)]
+
+
 def _stretches(links: DataFrame) -> DataFrame:
     """Both sides of every pair of stretches that links join."""
     low = lambda place, shift: F.shiftright(place, shift).bitwiseAND(F.lit(0xFFFF))
@@ -431,7 +458,7 @@ def may_be_alike(pairs: list[tuple[np.ndarray, np.ndarray]], length: int, needed
     number = np.repeat(np.arange(len(pairs)), sizes)
     own = _mixed(number.astype(np.uint64) + np.uint64(1))
     a, b = (np.concatenate([pair[side][:size] for pair, size in zip(pairs, sizes)]) ^ own for side in (0, 1))
-    counts = [np.cumsum(np.append(0, np.isin(*sides))) for sides in ((a, b), (b, a))]
+    counts = [np.cumsum(np.append(0, _may_be_in(*sides))) for sides in ((a, b), (b, a))]
     shared = np.minimum(*(count[length:] - count[:-length] for count in counts))
     hit = number[: len(shared)][(shared >= needed) & (number[: len(shared)] == number[length - 1 :])]
     return np.bincount(hit, minlength=len(pairs)) > 0
@@ -449,7 +476,8 @@ def similar_runs(a: np.ndarray, b: np.ndarray, length: int, least: float) -> Ite
     size = min(len(a), len(b))
     a, b = a[:size], b[:size]
     needed = _needed(length, least)
-    common = [np.isin(a, b), np.isin(b, a)]
+    held = a.tolist(), b.tolist()
+    common = [np.fromiter(map(set(other).__contains__, side), bool, size) for side, other in (held, held[::-1])]
     counts = [np.cumsum(np.append(0, found)) for found in common]
     shared = np.minimum(*(count[length:] - count[:-length] for count in counts))
     places = np.flatnonzero(shared >= needed)
@@ -460,7 +488,8 @@ def similar_runs(a: np.ndarray, b: np.ndarray, length: int, least: float) -> Ite
         start, end = int(inside[0]), int(inside[-1]) + 1
         start = max(0, min(start, end - length))
         end = max(end, start + length)
-        similarity = len(np.intersect1d(a[start:end], b[start:end])) / len(np.union1d(a[start:end], b[start:end]))
+        sides = [set(side[start:end]) for side in held]
+        similarity = len(sides[0] & sides[1]) / len(sides[0] | sides[1])
         if similarity >= least:
             yield start, end, similarity
         elif len(run) > 1:

@@ -163,6 +163,19 @@ def test_unlike_windows_of_one_key_take_time_in_proportion():
     assert seconds[1] < 8 * seconds[0] + 0.5
 
 
+def test_regions_without_a_partner_are_left_out_at_once(monkeypatch):
+    """Of many regions around a common line only two are alike; none is compared one by one."""
+    rnd = np.random.default_rng(6)
+    words = rnd.integers(1, 1 << 16, (500, 95)).astype(np.uint16)
+    words[:, 40:55] = words[0, 40:55]
+    words[321] = words[123]
+    words[321, 3] += 1
+    monkeypatch.setattr(passages, "alike_partners", None)
+    number = np.arange(500)
+    left, right = passages.region_links(number * 0, number * 0, number * 0, number * 0 + (45 << 32), [w.tobytes() for w in words], 46, 0.8)
+    assert (left.tolist(), right.tolist()) == ([321], [123])
+
+
 def test_empty_table(spark):
     none = spark.range(1).select(F.lit(1).cast("long").alias("doc_id"), F.lit("x").alias("text")).where("false")
     assert passages.repeated_passages(none).count() == 0
