@@ -2,10 +2,10 @@
 
 Texts are compared by the cosine of their TF-IDF vectors over all words of the examples, in which
 words weigh more the better they tell toxic examples from others. An inverted index finds the nearest
-examples exactly: it lists for each word the blocks of examples that hold it and its highest weight there. These
-weights bound what any example of a block can score, and blocks that cannot matter are never
-opened. Neighbours vote by similarity, and how well such votes foretell the examples' own labels turns
-them into probabilities.
+examples exactly: rare words list the examples that hold them. Common words, which would make up most of such
+lists, keep their weights by blocks of examples, and the highest weight in each block. These bound what any
+example of a block can score, and blocks that cannot matter are never opened. Neighbours vote by similarity, and
+how well such votes foretell the examples' own labels turns them into probabilities.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from phenoweave.llm.quality_classifier import fitted_sigmoid
 
 BLOCK = 64
+#: Words in more than this share of the examples are common.
+COMMON = 0.05
 _TO_SPACE = bytes(i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 
 
@@ -46,16 +48,17 @@ class ExampleIndex:
     word_weights: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    list_starts: np.ndarray  # of each word, and after the last, in the three arrays below
-    blocks: np.ndarray
-    highest: np.ndarray
-    starts: np.ndarray  # of each block's examples, and after the last, in the two arrays below
+    list_starts: np.ndarray  # of each word, and after the last, in the two arrays below; common words have none
     rows: np.ndarray
     weights: np.ndarray
+    common: np.ndarray  # row of each common word in the array below, -1 for words with lists
+    common_weights: np.ndarray  # of every example, block by block
     sigmoid: np.ndarray  # slope and shift, and the score of a text without known words
 
     def __post_init__(self) -> None:
         self.opened = 0  # blocks so far
+        self.common_weights = self.common_weights.reshape(np.count_nonzero(self.common >= 0), -(-len(self.labels) // BLOCK), BLOCK)
+        self.common_highest = self.common_weights.max(axis=2)
 
     def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Columns and weights of the words that examples hold too, to length 1."""
@@ -67,16 +70,19 @@ class ExampleIndex:
 
     def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples, the nearest first and equals by place; ``but`` is left out."""
-        lists, sizes = _ranges(self.list_starts[columns], self.list_starts[columns + 1])
-        blocks, weights = self.blocks[lists], np.repeat(weights, sizes)
-        bounds = np.bincount(blocks, self.highest[lists] * weights, -(-len(self.labels) // BLOCK))
+        common = self.common[columns]
+        common, common_weights = common[common >= 0], weights[common >= 0]
+        places, sizes = _ranges(self.list_starts[columns], self.list_starts[columns + 1])
+        n_places = self.common_highest.shape[1] * BLOCK
+        rare = np.bincount(self.rows[places], self.weights[places] * np.repeat(weights, sizes), n_places).reshape(-1, BLOCK)
+        bounds = rare.max(axis=1) + np.einsum("w,wb->b", common_weights, self.common_highest[common])
 
         def opened(chosen: np.ndarray) -> np.ndarray:
             """Cosines of the examples in the chosen blocks."""
             self.opened += int(chosen.sum())
-            inside = chosen[blocks]
-            places, sizes = _ranges(self.starts[lists[inside]], self.starts[lists[inside] + 1])
-            return np.bincount(self.rows[places], self.weights[places] * np.repeat(weights[inside], sizes), len(self.labels))
+            chosen, found = np.flatnonzero(chosen), np.zeros(rare.shape)
+            found[chosen] = rare[chosen] + np.einsum("w,wbe->be", common_weights, self.common_weights[common[:, None], chosen])
+            return found.ravel()[: len(self.labels)]
 
         likely = np.zeros(len(bounds), bool)
         likely[np.argsort(-bounds, kind="stable")[: 1 + k // 16]] = True
@@ -90,9 +96,12 @@ class ExampleIndex:
                 cosines[but] = 0
         rows = np.flatnonzero(cosines)
         if len(rows) > k:
-            rows = rows[cosines[rows] >= np.partition(cosines[rows], -k)[-k]]
-        rows = rows[np.lexsort((rows, -cosines[rows]))[:k]]
-        return rows, cosines[rows]
+            rows = rows[cosines[rows] >= np.partition(cosines[rows], -k)[-k] - 1e-5]
+        # Single precision has found the candidates; sums in double precision put them in order.
+        products = common_weights[:, None] * self.common_weights[common[:, None], rows // BLOCK, rows % BLOCK]
+        cosines = rare.ravel()[rows] + products.sum(axis=0, dtype=float)
+        first = np.lexsort((rows, -cosines))[:k]
+        return rows[first], cosines[first]
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Log-odds of toxic votes, weighted by similarity and drawn to the rate of toxic examples by one vote."""
@@ -141,14 +150,16 @@ def built_index(examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int)
     word_weights = np.log(1 + len(examples) / found_in) * telling(found_in, toxic_in, len(examples), rate)
     weights = (1 + np.log(counts)) * word_weights[columns]
     weights = (weights / np.sqrt(np.bincount(row, weights**2, len(order)))[row]).astype(np.float32)
+    often = found_in > COMMON * len(order)
+    common = np.where(often, np.cumsum(often) - 1, -1)
+    common_weights = np.zeros((np.count_nonzero(often), -(-len(order) // BLOCK) * BLOCK), np.float32)
+    common_weights[common[columns[often[columns]]], row[often[columns]]] = weights[often[columns]]
     by_word = np.lexsort((row, columns))
-    held = columns[by_word] * (len(order) // BLOCK + 1) + row[by_word] // BLOCK
-    first = np.flatnonzero(np.append(True, held[1:] != held[:-1])[: len(held)])
+    by_word = by_word[~often[columns[by_word]]]
     index = ExampleIndex(
         words, word_weights, np.array([named[i][0] for i in order], np.int64), labels,
-        np.searchsorted(columns[by_word][first], np.arange(len(words) + 1)), (row[by_word] // BLOCK)[first],
-        np.maximum.reduceat(weights[by_word], first) if len(first) else weights,
-        np.append(first, len(row)), row[by_word], weights[by_word], np.zeros(3),
+        np.searchsorted(columns[by_word], np.arange(len(words) + 1)), row[by_word], weights[by_word],
+        common, common_weights.ravel(), np.zeros(3),
     )
     index.sigmoid[2] = (sum(blank) + rate) / (len(blank) + 1)
     if len(set(labels.tolist())) == 2:

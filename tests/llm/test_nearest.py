@@ -83,6 +83,14 @@ def test_nearest_examples_equal_comparing_all():
     assert n_blocks > 10 and index.opened < 0.8 * n_blocks * len(queries)
 
 
+def test_common_words_are_not_looked_up_in_lists():
+    examples = made_up_examples(random.Random(7), 600)
+    index = toxicity.built_index([(i, label, *toxicity.counted_words(text)) for i, text, label in examples], 7)
+    listed = np.diff(index.list_starts)
+    assert 0 < listed.max() <= 0.05 * len(examples)
+    assert index.common_weights.astype(bool).sum() + len(index.rows) == sum(len(set(text.split())) for _, text, _ in examples)
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     scores = queries.document_toxicity(spark, f"{data_dir}/sf0.1")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
